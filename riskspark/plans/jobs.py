@@ -8,11 +8,18 @@ per-dataset work folder inside ``spark.checkpoint.dir`` (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators import profiling as prof
+from ..sources.catalog import CATALOG_TABLES, LENDING_TABLES, REQUIRED_COLUMNS
 
 from ..session import work_root
 from ..sources.catalog import Catalog, read_stage, write_json_report, write_stage
 from . import features as feat
+from . import quality
 
 
 def _catalog(spark: SparkSession, data_root: str) -> Catalog:
@@ -99,3 +106,241 @@ def credit_card_feature_build(spark: SparkSession, data_root: str) -> DataFrame:
     t = raw_tables(spark, data_root, ["credit_card_balance", "previous_application"])
     df = feat.card_features(t["credit_card_balance"], t["previous_application"])
     return _write_and_read(spark, data_root, df, "credit_card_features")
+
+
+# ------------------------------------------------------------------ profiling
+
+
+def catalog_smoke_overview(spark: SparkSession, data_root: str) -> DataFrame:
+    """Load the eight raw tables by logical name: rows, width, first columns, missing cells."""
+    cat = _catalog(spark, data_root)
+    parts = [prof.table_overview(cat.scan(name), name) for name in CATALOG_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def application_eda_report(spark: SparkSession, data_root: str) -> DataFrame:
+    """Profile the applicant table and save the summary as a JSON report."""
+    summary = prof.table_summary(_catalog(spark, data_root).scan("application"))
+    write_json_report(summary, _report_root(spark, data_root), "application_summary")
+    return summary
+
+
+SECONDARY_KEYS = [
+    ("bureau", "SK_ID_CURR"), ("bureau", "SK_ID_BUREAU"), ("bureau_balance", "SK_ID_BUREAU"),
+    ("previous_application", "SK_ID_CURR"), ("previous_application", "SK_ID_PREV"),
+    ("pos_cash_balance", "SK_ID_PREV"), ("installments_payments", "SK_ID_PREV"),
+    ("credit_card_balance", "SK_ID_PREV"),
+]
+
+
+def secondary_key_profiles_report(spark: SparkSession, data_root: str) -> DataFrame:
+    """Grain of each key column of the six secondary tables, saved as a JSON report."""
+    cat = _catalog(spark, data_root)
+    parts = []
+    for table, key in SECONDARY_KEYS:
+        df = cat.scan(table)
+        if key in df.columns:
+            parts.append(prof.key_profile(df.select(key), key, table))
+    report = reduce(DataFrame.unionByName, parts)
+    path = write_json_report(report, _report_root(spark, data_root), "secondary_key_profiles")
+    return spark.read.schema(report.schema).json(path)
+
+
+def column_type_counts(spark: SparkSession, data_root: str) -> DataFrame:
+    """Applicant columns per Spark type name, from the table's schema."""
+    counts = prof.column_type_counts(_catalog(spark, data_root).scan("application"))
+    return spark.createDataFrame(counts, "type string, n_columns bigint")
+
+
+def column_missing_ratios(spark: SparkSession, data_root: str) -> DataFrame:
+    """Missing share of every column of the seven lending tables."""
+    cat = _catalog(spark, data_root)
+    parts = [prof.null_ratios(cat.scan(t)).select(F.lit(t).alias("table_name"), "*")
+             for t in LENDING_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def top_missing_columns(spark: SparkSession, data_root: str) -> DataFrame:
+    """The 20 application columns with the highest missing share."""
+    return prof.top_missing(_catalog(spark, data_root).scan("application"), 20)
+
+
+def label_distribution(spark: SparkSession, data_root: str) -> DataFrame:
+    """Count and share of applicants per known outcome label."""
+    app = _catalog(spark, data_root).scan("application")
+    if "TARGET" not in app.columns:
+        return spark.createDataFrame([], "label bigint, count bigint, share double, rank int")
+    return prof.label_distribution(app.select("TARGET"))
+
+
+def column_distinct_counts(spark: SparkSession, data_root: str) -> DataFrame:
+    """Exact distinct non-missing values and missing cells per application column."""
+    return prof.distinct_counts(_catalog(spark, data_root).scan("application"))
+
+
+def constant_columns(spark: SparkSession, data_root: str) -> DataFrame:
+    """Application columns with at most one distinct non-missing value."""
+    return prof.constant_columns(_catalog(spark, data_root).scan("application"))
+
+
+def column_distinct_counts_approx(spark: SparkSession, data_root: str) -> DataFrame:
+    """Approximate distinct values per column of the seven lending tables."""
+    cat = _catalog(spark, data_root)
+    parts = [prof.approx_distinct_counts(cat.scan(t)).select(F.lit(t).alias("table_name"), "*")
+             for t in LENDING_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+HISTORY_KEYS = [("bureau_balance", "SK_ID_BUREAU"), ("pos_cash_balance", "SK_ID_PREV"),
+                ("installments_payments", "SK_ID_PREV"), ("credit_card_balance", "SK_ID_PREV")]
+
+
+def top_history_keys_approx(spark: SparkSession, data_root: str) -> DataFrame:
+    """Heaviest loan or credit keys of each history table, to spot catch-all keys."""
+    cat = _catalog(spark, data_root)
+    parts = []
+    for table, key in HISTORY_KEYS:
+        top = prof.heavy_keys(cat.scan(table, [key]), key, 5)
+        parts.append(top.select(F.lit(table).alias("table_name"), "key", "approx_rows"))
+    from pyspark.sql import Window
+    # Ranks over at most five rows per table.
+    w = Window.partitionBy("table_name").orderBy(F.desc("approx_rows"), F.asc("key"))
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", F.row_number().over(w).alias("rank"), "key", "approx_rows")
+
+
+def raw_schema_validation(spark: SparkSession, data_root: str) -> DataFrame:
+    """Required columns per raw table and which are missing, from the schemas."""
+    cat = _catalog(spark, data_root)
+    rows = []
+    for table in LENDING_TABLES:
+        cols = set(cat.scan(table).columns)
+        required = REQUIRED_COLUMNS[table]
+        missing = [c for c in required if c not in cols]
+        rows.append((table, required, missing, not missing))
+    return spark.createDataFrame(
+        rows, "table_name string, required array<string>, missing_required array<string>, ok boolean")
+
+
+def duplicate_key_counts(spark: SparkSession, data_root: str) -> DataFrame:
+    """Rows repeating a key already seen, per key column of the secondary tables."""
+    cat = _catalog(spark, data_root)
+    parts = [prof.duplicate_key_count(cat.scan(t, [k]), k, t) for t, k in SECONDARY_KEYS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def repeated_row_counts(spark: SparkSession, data_root: str) -> DataFrame:
+    """Exact repeated rows in every raw lending table and the scoring requests."""
+    cat = _catalog(spark, data_root)
+    parts = [prof.repeated_rows(cat.scan(t), t) for t in LENDING_TABLES + ["score_requests"]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# --------------------------------------------------------- data-quality reports
+def history_orphan_report(spark: SparkSession, data_root: str) -> DataFrame:
+    """History and loan rows whose parent key is absent."""
+    cat = _catalog(spark, data_root)
+    parts = [quality.orphan_report(cat.scan(child, [key]), cat.scan(parent, [key]), key, child, parent)
+             for child, key, parent in quality.ORPHAN_LINKS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def history_owner_conflicts(spark: SparkSession, data_root: str) -> DataFrame:
+    """History rows whose stated customer is not the owner of their loan."""
+    cat = _catalog(spark, data_root)
+    previous = cat.scan("previous_application", ["SK_ID_PREV", "SK_ID_CURR"])
+    parts = [quality.owner_conflicts(cat.scan(t, ["SK_ID_PREV", "SK_ID_CURR"]), previous, t)
+             for t in quality.HISTORY_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feature_coverage_report(spark: SparkSession, data_root: str) -> DataFrame:
+    """Per feature family: applicants with no parent rows, no history, and history."""
+    cat = _catalog(spark, data_root)
+    apps = cat.scan("application", ["SK_ID_CURR"])
+    bureau = cat.scan("bureau", ["SK_ID_CURR", "SK_ID_BUREAU"])
+    prev = cat.scan("previous_application", ["SK_ID_CURR", "SK_ID_PREV"])
+    parts = [
+        quality.coverage(apps, bureau, "bureau"),
+        quality.coverage(apps, bureau, "bureau_balance", cat.scan("bureau_balance", ["SK_ID_BUREAU"]), "SK_ID_BUREAU"),
+        quality.coverage(apps, prev, "previous"),
+        quality.coverage(apps, prev, "pos_cash", cat.scan("pos_cash_balance", ["SK_ID_PREV"]), "SK_ID_PREV"),
+        quality.coverage(apps, prev, "installments", cat.scan("installments_payments", ["SK_ID_PREV"]), "SK_ID_PREV"),
+        quality.coverage(apps, prev, "credit_card", cat.scan("credit_card_balance", ["SK_ID_PREV"]), "SK_ID_PREV"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# ------------------------------------------------------ base and model tables
+def build_base(spark: SparkSession, data_root: str) -> tuple[DataFrame, DataFrame | None]:
+    """Validated base feature table and label table, not yet written."""
+    app = _catalog(spark, data_root).checked_scan("application")
+    bad = feat.count_invalid_labels(app)
+    if bad:
+        raise feat.InvalidLabelError(f"application has {bad} rows whose TARGET is not NULL, 0 or 1")
+    return feat.split_base(app)
+
+
+def base_table_build(spark: SparkSession, data_root: str) -> DataFrame:
+    """Write the base feature table, the label table and base metadata; return labels."""
+    base, labels = build_base(spark, data_root)
+    base = _write_and_read(spark, data_root, base, "base")
+    if labels is None:
+        labels = spark.createDataFrame([], "SK_ID_CURR bigint, TARGET tinyint")
+    labels = _write_and_read(spark, data_root, labels, "labels")
+    has_target = "TARGET" in _catalog(spark, data_root).scan("application").columns
+    meta = base.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", F.lit(len(base.columns)).cast("bigint").alias("n_features"),
+        F.array(*[F.lit(c) for c in base.columns if c.startswith("SK_ID")]).cast("array<string>")
+        .alias("id_columns"), F.lit(has_target).alias("has_target"))
+    write_json_report(meta, _report_root(spark, data_root), "base_metadata")
+    return labels
+
+
+def raw_to_model_table(spark: SparkSession, data_root: str) -> tuple[DataFrame, DataFrame | None]:
+    """Lazy model table (base plus 50 features) and label table."""
+    base, labels = build_base(spark, data_root)
+    tables = raw_tables(spark, data_root, LENDING_TABLES[1:])
+    return feat.model_table(base, feat.feature_families(tables)), labels
+
+
+def model_table_merge(spark: SparkSession, data_root: str) -> DataFrame:
+    """Build, check and write the model table; returns it read back.
+
+    Checks before anything is written: every feature table holds one row
+    per customer, and the joins kept the base row count.
+    """
+    base, labels = build_base(spark, data_root)
+    tables = raw_tables(spark, data_root, LENDING_TABLES[1:])
+    families = feat.feature_families(tables)
+    for fam in families:
+        prof.check_unique(fam, ["SK_ID_CURR"], "feature table")
+    model = feat.model_table(base, families)
+    model = _write_and_read(spark, data_root, model, "model_table")
+    prof.check_row_count(base, model)
+    return model
+
+
+def model_table_metadata(spark: SparkSession, data_root: str) -> DataFrame:
+    """Rows, feature count, added features, key columns and label presence of the model table."""
+    model, _ = raw_to_model_table(spark, data_root)
+    has_target = "TARGET" in _catalog(spark, data_root).scan("application").columns
+    meta = model.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.col("rows").cast("bigint"), F.lit(len(model.columns)).cast("bigint").alias("n_features"),
+        F.lit(len(feat.engineered_feature_names())).cast("bigint").alias("n_added_features"),
+        F.array(*[F.lit(c) for c in model.columns if c.startswith("SK_ID")]).cast("array<string>")
+        .alias("id_columns"), F.lit(has_target).alias("has_target"))
+    write_json_report(meta, _report_root(spark, data_root), "model_metadata")
+    return meta
+
+
+def feature_missing_ratios(spark: SparkSession, data_root: str) -> DataFrame:
+    """Missing share and infinity counts of the 50 engineered features."""
+    model, _ = raw_to_model_table(spark, data_root)
+    return quality.feature_missing_ratios(model, feat.engineered_feature_names())
+
+
+def stage_table_roundtrip(spark: SparkSession, data_root: str) -> DataFrame:
+    """Write the bureau features as stage 'bureau_features', overwriting, and read it back."""
+    df = feat.bureau_features(_catalog(spark, data_root).checked_scan("bureau", ["SK_ID_CURR"]))
+    return _write_and_read(spark, data_root, df, "bureau_features")
