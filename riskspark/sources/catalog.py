@@ -68,7 +68,7 @@ class MissingStageError(FileNotFoundError):
     """A stage table that was never written."""
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None)
     name = cond() if cond else err.getErrorClass()
     return name == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
@@ -94,7 +94,7 @@ class Catalog:
         try:
             df = self.spark.read.parquet(path)
         except AnalysisException as err:
-            if _is_missing_path(err):
+            if is_missing_path(err):
                 raise MissingTableFileError(f"table {name!r}: file not found at {path}") from err
             raise
         return df.select(*columns) if columns is not None else df
@@ -129,7 +129,7 @@ def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             raise MissingStageError(f"stage {name!r} was never written (looked in {path})") from err
         raise
 
@@ -153,6 +153,6 @@ def read_json_report(spark: SparkSession, root: str, name: str, schema) -> DataF
     try:
         return spark.read.schema(schema).json(path)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             raise MissingStageError(f"report {name!r} was never written (looked in {path})") from err
         raise
