@@ -38,6 +38,11 @@ def model_inputs(model: DataFrame) -> tuple[list[str], list[str]]:
     return numeric_columns(model, exclude=(LABEL, "split")), string_columns(model, exclude=("split",))
 
 
+def unique_columns(*names: str) -> list[str]:
+    """Names in first-seen order without repeats (the key is also a model input)."""
+    return list(dict.fromkeys(names))
+
+
 def fingerprint(df: DataFrame, settings: dict) -> str:
     """Digest of the rows (order-free) and the settings: one aggregate, no shuffle."""
     cols = sorted(df.columns)
@@ -164,7 +169,7 @@ def train_boosted(train: DataFrame, inputs: list[str], settings: BoostedSettings
                         maxDepth=settings.max_depth, maxIter=settings.max_iter, stepSize=settings.step_size,
                         minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
                         seed=settings.seed, featureSubsetStrategy="all", subsamplingRate=1.0,
-                        cacheNodeIds=True, checkpointInterval=10)
+                        cacheNodeIds=False, checkpointInterval=10)
     if n_train > settings.early_stop_above:
         data = data.withColumn("__valid", validation_flag(settings))
         gbt = gbt.setValidationIndicatorCol("__valid")
@@ -188,7 +193,7 @@ def boosted_scores(model: PipelineModel, df: DataFrame, keep: list[str]) -> Data
 def fit_or_load_boosted(train: DataFrame, inputs: list[str], store: str,
                         settings: BoostedSettings = BoostedSettings()) -> PipelineModel:
     """Reload a boosted model fitted on the same rows and settings, or fit and store it."""
-    rows = train.select(KEY, LABEL, *inputs)
+    rows = train.select(*unique_columns(KEY, LABEL, *inputs))
     tag = fingerprint(rows, {"inputs": inputs, **settings.as_dict()})
     path = f"{store.rstrip('/')}/boosted-{tag}"
     if saved_model_exists(train.sparkSession, path):

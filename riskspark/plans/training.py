@@ -84,7 +84,7 @@ def _spec_to_json(spec: DesignSpec) -> str:
 
 def fit_or_load_logistic(train: DataFrame, numeric: list[str], categorical: list[str],
                          store: str) -> ml.LogisticFit:
-    rows = train.select(KEY, LABEL, *numeric, *categorical)
+    rows = train.select(*ml.unique_columns(KEY, LABEL, *numeric, *categorical))
     tag = ml.fingerprint(rows, {"numeric": numeric, "categorical": categorical, "kind": "logistic"})
     path = f"{store}/logistic-{tag}"
     spark = train.sparkSession
