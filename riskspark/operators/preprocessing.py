@@ -172,13 +172,13 @@ def category_vocabulary(df: DataFrame, modes: dict[str, str | None]) -> DataFram
 
 
 def class_weights(df: DataFrame, label: str = "TARGET", scheme: str = "balanced",
-                  fixed: dict[int, float] | None = None) -> dict[int, float]:
-    """Row weight per label: ``n / (classes * n_label)`` or a fixed map."""
+                  fixed: dict[int, float] | None = None, n_classes: int = 2) -> dict[int, float]:
+    """Row weight per label present: ``n / (n_classes * n_label)`` or a fixed map."""
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
               if r[label] is not None}
     if scheme == "balanced":
         total = sum(counts.values())
-        return {int(k): total / (len(counts) * v) for k, v in counts.items()}
+        return {int(k): total / (n_classes * v) for k, v in counts.items()}
     fixed = fixed or {0: 1.0, 1: 5.0}
     return {int(k): float(fixed[int(k)]) for k in counts}
 
