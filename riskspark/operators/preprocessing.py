@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import finite_or_null
 
-MEDIAN_ACCURACY = 100_000
+MEDIAN_ACCURACY = 10_000
 
 
 def _long_values(df: DataFrame, columns: list[str], value_type: str, clean=finite_or_null) -> DataFrame:

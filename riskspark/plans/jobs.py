@@ -304,19 +304,28 @@ def raw_to_model_table(spark: SparkSession, data_root: str) -> tuple[DataFrame,
     return feat.model_table(base, feat.feature_families(tables)), labels
 
 
+FAMILY_STAGES = ["bureau_features", "bureau_balance_features", "previous_features",
+                 "pos_cash_features", "installments_features", "credit_card_features"]
+
+
 def model_table_merge(spark: SparkSession, data_root: str) -> DataFrame:
     """Build, check and write the model table; returns it read back.
 
-    Checks before anything is written: every feature table holds one row
-    per customer, and the joins kept the base row count.
+    Each feature family is computed once and written as its own stage.
+    Checks run on the written stages before the model table is written:
+    every family holds one row per customer, and the joins keep the base
+    row count (checked on the written table's count).
     """
-    base, labels = build_base(spark, data_root)
+    base, _ = build_base(spark, data_root)
     tables = raw_tables(spark, data_root, LENDING_TABLES[1:])
-    families = feat.feature_families(tables)
-    for fam in families:
-        prof.check_unique(fam, ["SK_ID_CURR"], "feature table")
-    model = feat.model_table(base, families)
-    model = _write_and_read(spark, data_root, model, "model_table")
+    root = _stage_root(spark, data_root)
+    families = []
+    for name, fam in zip(FAMILY_STAGES, feat.feature_families(tables)):
+        write_stage(fam, root, name)
+        stored = read_stage(spark, root, name)
+        prof.check_unique(stored.select("SK_ID_CURR"), ["SK_ID_CURR"], name)
+        families.append(stored)
+    model = _write_and_read(spark, data_root, feat.model_table(base, families), "model_table")
     prof.check_row_count(base, model)
     return model
 
