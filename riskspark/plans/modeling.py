@@ -74,7 +74,7 @@ class LogisticFit:
 
 
 def train_logistic(train: DataFrame, numeric: list[str], categorical: list[str],
-                   max_iter: int = 1000, tol: float = 1e-9) -> LogisticFit:
+                   max_iter: int = 1000, tol: float = 1e-12) -> LogisticFit:
     """Balanced, L2-penalised (strength 1 on coefficients) logistic regression.
 
     Objective: sum of weight * log-loss + 0.5 * |b|^2 with a free intercept.

@@ -26,6 +26,9 @@ from . import modeling as ml
 
 KEY, LABEL = ml.KEY, ml.LABEL
 
+# Settings of the champion model: depth 5, 300 rounds, rate 0.05, 255 bins, weights 1:5, seed 42.
+BOOSTED_SETTINGS = ml.BoostedSettings()
+
 
 def _root(spark: SparkSession, data_root: str) -> str:
     return work_root(spark, data_root)
@@ -146,7 +149,7 @@ def champion_boosted_training(spark: SparkSession, data_root: str) -> DataFrame:
     data = labelled_model_table(spark, data_root)
     inputs = _boosted_inputs(data)
     train, valid, _ = _parts(data)
-    model = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root))
+    model = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root), BOOSTED_SETTINGS)
     scored = ml.boosted_scores(model, valid, [KEY, LABEL])
     auc = roc_auc_value(scored, LABEL, "probability_default")
     root = _root(spark, data_root)
@@ -172,7 +175,8 @@ def model_comparison_report(spark: SparkSession, data_root: str) -> DataFrame:
 def _refit(spark: SparkSession, data_root: str, data: DataFrame) -> tuple[PipelineModel, list[str]]:
     inputs = _boosted_inputs(data)
     train, valid, _ = _parts(data)
-    return ml.fit_or_load_boosted(union_splits(train, valid), inputs, _store(spark, data_root)), inputs
+    return ml.fit_or_load_boosted(union_splits(train, valid), inputs, _store(spark, data_root),
+                                  BOOSTED_SETTINGS), inputs
 
 
 TEST_COLUMNS = ["model", "roc_auc_test", "accuracy", "precision_0", "recall_0", "f1_0", "support_0",
@@ -229,7 +233,7 @@ def validation_scores(spark: SparkSession, data_root: str) -> DataFrame:
     fit, _, _ = _logistic_fit(spark, data_root, data)
     inputs = _boosted_inputs(data)
     train, valid, _ = _parts(data)
-    boosted = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root))
+    boosted = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root), BOOSTED_SETTINGS)
     keep = [KEY, LABEL]
     both = (fit.score(valid, keep).select(KEY, F.lit(ml.LOGISTIC).alias("model"), LABEL,
                                           "probability_default", "prediction")
