@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
-    card_utilization, late_days, late_flag, nan_mean, nan_to_null, payment_delay,
-    payment_gap, signed_ratio, status_severity,
+    card_utilization, late_days, late_flag, nan_mean, payment_delay, payment_gap, signed_ratio,
+    status_severity,
 )
 from ..operators.rollup import bridge_join, grouped_stats
 from ..sources.catalog import REQUIRED_COLUMNS, require_columns

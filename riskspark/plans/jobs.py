@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profiling as prof
-from ..sources.catalog import CATALOG_TABLES, LENDING_TABLES, REQUIRED_COLUMNS
-
 from ..session import work_root
-from ..sources.catalog import Catalog, read_stage, write_json_report, write_stage
+from ..sources.catalog import (
+    CATALOG_TABLES, LENDING_TABLES, REQUIRED_COLUMNS, Catalog, read_stage, write_json_report, write_stage,
+)
 from . import features as feat
 from . import quality
 

@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import __version__
 from ..functions.expressions import apply_threshold, finite_or_null, numeric_columns, string_columns
 from ..operators.preprocessing import DesignSpec, class_weights, fit_design, weight_column
 from ..sources.catalog import is_missing_path
@@ -48,7 +49,8 @@ def fingerprint(df: DataFrame, settings: dict) -> str:
     cols = sorted(df.columns)
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("h")).first()
-    text = json.dumps({"n": row["n"], "h": str(row["h"]), "cols": cols, "settings": settings},
+    text = json.dumps({"n": row["n"], "h": str(row["h"]), "cols": cols, "settings": settings,
+                       "version": __version__},
                       sort_keys=True, default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 

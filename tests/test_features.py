@@ -3,7 +3,6 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from riskspark.plans import features as feat
 from riskspark.plans import jobs
