@@ -176,7 +176,7 @@ def train_boosted(train: DataFrame, inputs: list[str], settings: BoostedSettings
         # Stop at the first round whose holdout log-loss does not improve; MLlib's
         # default relative tolerance (1 %) would stop a 0.05-rate model after a round or two.
         data = data.withColumn("__valid", validation_flag(settings))
-        gbt = gbt.setValidationIndicatorCol("__valid").setValidationTol(0.0)
+        gbt = gbt.setValidationIndicatorCol("__valid").setParams(validationTol=0.0)
     # Few, well-filled partitions: every boosting round launches several jobs.
     target_parts = max(1, min(data.rdd.getNumPartitions(), -(-n_train // 200_000)))
     data = data.repartition(target_parts, KEY).persist()

@@ -74,3 +74,14 @@ def test_fit_store_reuses_identical_fits(spark, tmp_path):
     second = ml.fit_or_load_boosted(df.repartition(4), ["a", "b"], str(tmp_path), settings)
     assert len(stored) == 1 and list(tmp_path.iterdir()) == stored
     assert second.stages[-1].trees[0].toDebugString == first.stages[-1].trees[0].toDebugString
+
+
+def test_early_stopping_path_above_threshold(spark):
+    df = _planted(spark, 2500)
+    # A low threshold takes the early-stopping path without a large input.
+    settings = ml.BoostedSettings(max_iter=40, max_bins=32, early_stop_above=1000)
+    model = ml.train_boosted(df, ["a", "b", "noise"], settings)
+    rounds = len(model.stages[-1].trees)
+    assert 1 <= rounds <= 40
+    scored = ml.boosted_scores(model, df.drop("TARGET"), ["SK_ID_CURR"])
+    assert scored.count() == 2500
