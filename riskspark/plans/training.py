@@ -66,10 +66,15 @@ def split_label_report(spark: SparkSession, data_root: str) -> DataFrame:
     return split_report(splits, LABEL)
 
 
-def labelled_model_table(spark: SparkSession, data_root: str) -> DataFrame:
-    """Model-table rows of labelled applicants with TARGET and split, written by split."""
+def labelled_model_table(spark: SparkSession, data_root: str, model: DataFrame | None = None) -> DataFrame:
+    """Model-table rows of labelled applicants with TARGET and split, written by split.
+
+    ``model`` is a model table already built (for example read back from its
+    stage); without it the model table is built from the raw tables.
+    """
     splits = train_valid_test_split(spark, data_root)
-    model, _ = jobs.raw_to_model_table(spark, data_root)
+    if model is None:
+        model, _ = jobs.raw_to_model_table(spark, data_root)
     joined = model.join(splits, KEY, "inner")
     root = _root(spark, data_root)
     write_stage(joined, f"{root}/stages", "model_splits", ["split"])
@@ -125,7 +130,10 @@ def _logistic_fit(spark: SparkSession, data_root: str, data: DataFrame) -> tuple
 
 def baseline_logistic_training(spark: SparkSession, data_root: str) -> DataFrame:
     """Fit the balanced logistic model on train rows; report validation AUC and input counts."""
-    data = labelled_model_table(spark, data_root)
+    return _baseline(spark, data_root, labelled_model_table(spark, data_root))
+
+
+def _baseline(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
     fit, numeric, categorical = _logistic_fit(spark, data_root, data)
     _, valid, _ = _parts(data)
     scored = fit.score(valid, [KEY, LABEL])
@@ -146,7 +154,10 @@ def _boosted_inputs(data: DataFrame) -> list[str]:
 
 def champion_boosted_training(spark: SparkSession, data_root: str) -> DataFrame:
     """Fit weighted boosted trees on train rows; report validation AUC."""
-    data = labelled_model_table(spark, data_root)
+    return _champion(spark, data_root, labelled_model_table(spark, data_root))
+
+
+def _champion(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
     inputs = _boosted_inputs(data)
     train, valid, _ = _parts(data)
     model = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root), BOOSTED_SETTINGS)
@@ -161,8 +172,13 @@ def champion_boosted_training(spark: SparkSession, data_root: str) -> DataFrame:
 
 def model_comparison_report(spark: SparkSession, data_root: str) -> DataFrame:
     """Validation AUC of both models side by side; also written as CSV."""
-    baseline_logistic_training(spark, data_root)
-    champion_boosted_training(spark, data_root)
+    data = labelled_model_table(spark, data_root)
+    _baseline(spark, data_root, data)
+    _champion(spark, data_root, data)
+    return _comparison(spark, data_root)
+
+
+def _comparison(spark: SparkSession, data_root: str) -> DataFrame:
     root = _root(spark, data_root)
     base = read_json_report(spark, root, "metrics_baseline", LOGISTIC_METRICS)
     champ = read_json_report(spark, root, "metrics_champion", BOOSTED_METRICS)
@@ -185,7 +201,10 @@ TEST_COLUMNS = ["model", "roc_auc_test", "accuracy", "precision_0", "recall_0",
 
 def test_set_evaluation(spark: SparkSession, data_root: str) -> DataFrame:
     """Refit boosted trees on train plus valid; ROC-AUC and class report on test rows."""
-    data = labelled_model_table(spark, data_root)
+    return _test_evaluation(spark, data_root, labelled_model_table(spark, data_root))
+
+
+def _test_evaluation(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
     model, _ = _refit(spark, data_root, data)
     _, _, test = _parts(data)
     scored = ml.boosted_scores(model, test, [KEY, LABEL]).persist()
@@ -204,7 +223,10 @@ def test_set_evaluation(spark: SparkSession, data_root: str) -> DataFrame:
 
 def champion_model_publish(spark: SparkSession, data_root: str) -> DataFrame:
     """Refit on train plus valid, save the model and its ordered input manifest."""
-    data = labelled_model_table(spark, data_root)
+    return _publish(spark, data_root, labelled_model_table(spark, data_root))
+
+
+def _publish(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
     model, inputs = _refit(spark, data_root, data)
     path = published_model_path(spark, data_root)
     model.write().overwrite().save(f"{path}/model")
@@ -247,15 +269,16 @@ def validation_scores(spark: SparkSession, data_root: str) -> DataFrame:
 def end_to_end_training_run(spark: SparkSession, data_root: str) -> DataFrame:
     """Features, split, both models, comparison, test evaluation and published model."""
     model_table = jobs.model_table_merge(spark, data_root)
-    splits = train_valid_test_split(spark, data_root)
-    sizes = {r["split"]: r["n"] for r in splits.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    base = baseline_logistic_training(spark, data_root).first()
-    champ = champion_boosted_training(spark, data_root).first()
-    model_comparison_report(spark, data_root)
-    test = test_set_evaluation(spark, data_root).first()
-    manifest = champion_model_publish(spark, data_root)
-    row = (model_table.count(), sizes.get("train", 0), sizes.get("valid", 0), sizes.get("test", 0),
-           manifest.count(), base["roc_auc_valid"], champ["roc_auc_valid"], test["roc_auc_test"])
+    model_rows = model_table.count()
+    data = labelled_model_table(spark, data_root, model_table)
+    sizes = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    base = _baseline(spark, data_root, data).first()
+    champ = _champion(spark, data_root, data).first()
+    _comparison(spark, data_root)
+    test = _test_evaluation(spark, data_root, data).first()
+    n_inputs = _publish(spark, data_root, data).count()
+    row = (model_rows, sizes.get("train", 0), sizes.get("valid", 0), sizes.get("test", 0),
+           n_inputs, base["roc_auc_valid"], champ["roc_auc_valid"], test["roc_auc_test"])
     return spark.createDataFrame([row], "model_rows bigint, train_rows bigint, valid_rows bigint, "
                                         "test_rows bigint, n_inputs bigint, roc_auc_valid_logistic double, "
                                         "roc_auc_valid_boosted double, roc_auc_test double")
