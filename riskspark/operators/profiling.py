@@ -279,14 +279,15 @@ def heavy_keys(df: DataFrame, key: str, k: int = 5, support: float = 0.001) -> D
     A one-pass frequent-items summary (bounded to about ``1/support``
     candidates per task) finds every key holding more than ``support`` of
     the rows; only those candidates are then counted exactly, so no
-    shuffle of all distinct keys is needed.
+    shuffle of all distinct keys is needed. When the summary yields fewer
+    than ``k`` candidates, the exact top ``k`` is computed instead
+    (per-partition top-k after a partial aggregate).
     """
     keys = df.select(key).where(F.col(key).isNotNull())
-    candidates = keys.stat.freqItems([key], support).first()[0]
-    if not candidates:
-        return keys.limit(0).select(F.col(key).alias("key"), F.lit(0).cast("bigint").alias("approx_rows"))
-    counted = (keys.where(F.col(key).isin(list(candidates))).groupBy(key)
-               .agg(F.count(F.lit(1)).alias("approx_rows")))
+    candidates = keys.stat.freqItems([key], support).first()[0] or []
+    if len(candidates) >= k:
+        keys = keys.where(F.col(key).isin(list(candidates)))
+    counted = keys.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
     return counted.orderBy(F.desc("approx_rows"), F.asc(key)).limit(k).select(
         F.col(key).cast("bigint").alias("key"), F.col("approx_rows").cast("bigint"))
 

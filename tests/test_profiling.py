@@ -109,3 +109,9 @@ def test_owner_conflicts_small(spark):
     from riskspark.plans.quality import owner_conflicts
     r = owner_conflicts(hist, prev, "h").first()
     assert (r["rows"], r["matched_rows"], r["conflict_rows"], r["conflict_loans"]) == (6, 5, 2, 2)
+
+
+def test_heavy_keys_with_few_distinct_keys(spark):
+    df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    got = [(r["key"], r["approx_rows"]) for r in prof.heavy_keys(df, "k", 5).collect()]
+    assert got == [(1, 2), (2, 1)]
