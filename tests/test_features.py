@@ -140,3 +140,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 def _rows(df):
     return sorted(tuple(_norm(x) for x in r) for r in df.collect())
+
+
+def test_restricted_features_equal_full_features(spark, data_dir):
+    root = f"{data_dir}/odd"
+    tables = jobs.raw_tables(spark, root, ["bureau", "bureau_balance", "previous_application", "pos_cash_balance",
+                                           "installments_payments", "credit_card_balance"])
+    app = spark.read.parquet(f"{root}/application.parquet")
+    some = app.where("TARGET IS NULL").select("SK_ID_CURR")
+    base = app.drop("TARGET")
+    full = feat.model_table(base, feat.feature_families(tables)).join(some, "SK_ID_CURR", "left_semi")
+    part = feat.model_table(base.join(some, "SK_ID_CURR", "left_semi"),
+                            feat.feature_families(feat.restrict_to_customers(tables, some)))
+    assert full.count() == some.count()
+    assert _rows(full) == _rows(part)
