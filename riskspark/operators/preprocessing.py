@@ -13,8 +13,6 @@ driver; all passes over rows are Spark aggregates.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -264,7 +262,3 @@ def fit_design(train: DataFrame, numeric: list[str], categorical: list[str]) ->
     for r in category_vocabulary(train, {c: modes[c] for c in cats}).orderBy("column", "position").collect():
         vocab[r["column"]].append(r["category"])
     return DesignSpec(kept, {c: med[c] for c in kept}, scaling, cats, {c: modes[c] for c in cats}, vocab)
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

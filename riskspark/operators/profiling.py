@@ -290,7 +290,3 @@ def heavy_keys(df: DataFrame, key: str, k: int = 5, support: float = 0.001) -> D
     counted = keys.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
     return counted.orderBy(F.desc("approx_rows"), F.asc(key)).limit(k).select(
         F.col(key).cast("bigint").alias("key"), F.col("approx_rows").cast("bigint"))
-
-
-def is_floating_column(df: DataFrame, name: str) -> bool:
-    return is_floating(df.schema[name].dataType)

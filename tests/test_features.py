@@ -154,3 +154,19 @@ def test_restricted_features_equal_full_features(spark, data_dir):
                             feat.feature_families(feat.restrict_to_customers(tables, some)))
     assert full.count() == some.count()
     assert _rows(full) == _rows(part)
+
+
+def test_two_level_rollup_reproduces_pos_features(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from riskspark.operators.rollup import two_level_rollup
+    pos = spark.read.parquet(f"{sf001}/pos_cash_balance.parquet")
+    prev = spark.read.parquet(f"{sf001}/previous_application.parquet")
+    generic = two_level_rollup(
+        pos.withColumn("is_late", F.when(F.col("SK_DPD") > 0, 1).otherwise(0)), prev, "SK_ID_PREV",
+        [F.count("MONTHS_BALANCE").alias("n"), F.avg("is_late").alias("late"), F.max("SK_DPD").alias("dpd")],
+        [F.count("n").alias("pos_prev_count"), F.avg("late").alias("pos_late_ratio"),
+         F.max("dpd").alias("pos_late_days_max")])
+    specific = feat.pos_features(pos, prev).select("SK_ID_CURR", "pos_prev_count", "pos_late_ratio",
+                                                   "pos_late_days_max")
+    assert _rows(generic) == _rows(specific)
