@@ -9,6 +9,7 @@ training rows and settings are identical (see ``modeling.fingerprint``).
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -173,8 +174,10 @@ def _champion(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame
 def model_comparison_report(spark: SparkSession, data_root: str) -> DataFrame:
     """Validation AUC of both models side by side; also written as CSV."""
     data = labelled_model_table(spark, data_root)
-    _baseline(spark, data_root, data)
-    _champion(spark, data_root, data)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = [pool.submit(_baseline, spark, data_root, data), pool.submit(_champion, spark, data_root, data)]
+        for fit in fits:
+            fit.result()
     return _comparison(spark, data_root)
 
 
@@ -252,10 +255,13 @@ def load_published(spark: SparkSession, data_root: str, publish_if_missing: bool
 def validation_scores(spark: SparkSession, data_root: str) -> DataFrame:
     """Both models' probability and class for every validation applicant."""
     data = labelled_model_table(spark, data_root)
-    fit, _, _ = _logistic_fit(spark, data_root, data)
     inputs = _boosted_inputs(data)
     train, valid, _ = _parts(data)
-    boosted = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root), BOOSTED_SETTINGS)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logistic_job = pool.submit(_logistic_fit, spark, data_root, data)
+        boosted_job = pool.submit(ml.fit_or_load_boosted, train, inputs, _store(spark, data_root), BOOSTED_SETTINGS)
+        fit, _, _ = logistic_job.result()
+        boosted = boosted_job.result()
     keep = [KEY, LABEL]
     both = (fit.score(valid, keep).select(KEY, F.lit(ml.LOGISTIC).alias("model"), LABEL,
                                           "probability_default", "prediction")
@@ -272,8 +278,14 @@ def end_to_end_training_run(spark: SparkSession, data_root: str) -> DataFrame:
     model_rows = model_table.count()
     data = labelled_model_table(spark, data_root, model_table)
     sizes = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    base = _baseline(spark, data_root, data).first()
-    champ = _champion(spark, data_root, data).first()
+    # The three fits are independent and each boosted fit keeps about one core
+    # busy, so they run as concurrent Spark jobs from driver threads.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        base_job = pool.submit(_baseline, spark, data_root, data)
+        champ_job = pool.submit(_champion, spark, data_root, data)
+        refit_job = pool.submit(_refit, spark, data_root, data)
+        base, champ = base_job.result().first(), champ_job.result().first()
+        refit_job.result()
     _comparison(spark, data_root)
     test = _test_evaluation(spark, data_root, data).first()
     n_inputs = _publish(spark, data_root, data).count()
