@@ -46,26 +46,25 @@ def decode_requests(requests: DataFrame, inputs: list[str]) -> DataFrame:
     object, not a string that looks like one?) and the ``features`` text as
     a map of raw values.
     """
-    names = F.array(*[F.lit(c) for c in inputs])
+    def is_input(name: Column) -> Column:
+        return name.isin(*inputs)
+
     body = F.from_json(F.col("payload"), STRING_MAP)
     typed = F.from_json(F.col("payload"), FEATURES_ONLY)["features"]
     decoded = requests.withColumns({"__body": body, "__typed": typed})
     values = F.from_json(F.col("__body")["features"], STRING_MAP)
     decoded = decoded.withColumn("features", F.when(F.col("__typed").isNotNull(), values))
     bad_value = F.exists(F.map_entries("features"),
-                         lambda e: F.array_contains(names, e["key"]) & e["value"].isNotNull()
+                         lambda e: is_input(e["key"]) & e["value"].isNotNull()
                          & e["value"].try_cast("double").isNull())
     error = (F.when(F.col("__body").isNull(), F.lit("bad_json"))
              .when(F.col("features").isNull(), F.lit("no_features"))
              .when(bad_value, F.lit("bad_value")))
+    has = F.col("features").isNotNull()
     return decoded.select(
-        *[c for c in requests.columns], "features", error.alias("error"),
-        F.size("features").cast("int").alias("n_features_raw"),
-        F.size(F.filter(F.map_keys("features"), lambda k: F.array_contains(names, k))).cast("int")
-        .alias("n_model_inputs_raw")).select(
-        *requests.columns, "features", "error",
-        F.when(F.col("features").isNotNull(), F.col("n_features_raw")).alias("n_features"),
-        F.when(F.col("features").isNotNull(), F.col("n_model_inputs_raw")).alias("n_model_inputs"))
+        *requests.columns, "features", error.alias("error"),
+        F.when(has, F.size("features")).cast("int").alias("n_features"),
+        F.when(has, F.size(F.filter(F.map_keys("features"), is_input))).cast("int").alias("n_model_inputs"))
 
 
 def validation_rows(requests: DataFrame, inputs: list[str]) -> DataFrame:
