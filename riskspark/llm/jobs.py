@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import bpe, packing
+from riskspark.llm import bpe, line_dedup, packing, toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -36,3 +36,19 @@ def encoding_digests(spark: SparkSession, data_root: str) -> DataFrame:
     return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def toxicity_report(spark: SparkSession, data_root: str) -> DataFrame:
+    """Toxicity of every document, from a model that never saw the held-out fifth of the labels."""
+    docs, labels = table(spark, data_root, "documents"), table(spark, data_root, "labels")
+    model = toxicity.fit_toxicity(docs, labels.filter(~toxicity.held_out(labels.doc_id)))
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", toxicity.held_out(scored.doc_id).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every document without the lines that its source repeats, and how many lines went."""
+    clean = line_dedup.drop_boilerplate(table(spark, data_root, "documents"))
+    return clean.select("doc_id", "source", "text", F.char_length("text").cast("long").alias("n_chars"),
+                        "lines_dropped")
