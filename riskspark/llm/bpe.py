@@ -15,6 +15,7 @@ through a shuffle, so no text leaves the task that reads it.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -45,6 +46,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_path: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -120,7 +123,7 @@ class WordEncoder:
             self._forget()
         new = [w for w in words if w not in self._entry]
         if new:
-            found = self._ranks.encode_ordinary_batch(new, num_threads=1) if self._ranks else self.encode_whole(new)
+            found = list(map(self._ranks.encode_ordinary, new)) if self._ranks else self.encode_whole(new)
             first, lengths = len(self._entry), np.fromiter(map(len, found), np.int64, len(found))
             end = self._used + int(lengths.sum())
             while end > len(self._ids):
@@ -204,8 +207,6 @@ def _disagreeing(encoder: WordEncoder, decode, glue: str, data: np.ndarray, cuts
 
 def tokenizer_file(path: str) -> str:
     """A path that a task can open: the file itself, or its copy sent with ``SparkContext.addFile``."""
-    import os
-
     return path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))
 
 
