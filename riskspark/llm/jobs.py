@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import bpe, line_dedup, packing, toxicity
+from riskspark.llm import bpe, line_dedup, near_duplicates, packing, page_text, toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -52,3 +52,14 @@ def documents_without_boilerplate(spark: SparkSession, data_root: str) -> DataFr
     clean = line_dedup.drop_boilerplate(table(spark, data_root, "documents"))
     return clean.select("doc_id", "source", "text", F.char_length("text").cast("long").alias("n_chars"),
                         "lines_dropped")
+
+
+def near_duplicate_groups(spark: SparkSession, data_root: str) -> DataFrame:
+    """Class of near duplicates and number of similar documents of every document."""
+    return near_duplicates.near_duplicate_classes(table(spark, data_root, "documents"))
+
+
+def page_articles(spark: SparkSession, data_root: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    texts = page_text.extract_pages(table(spark, data_root, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
