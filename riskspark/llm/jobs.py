@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import bpe, line_dedup, near_duplicates, packing, page_text, toxicity
+from riskspark.llm import bpe, line_dedup, near_duplicates, nearest_vectors, packing, page_text, toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +63,9 @@ def page_articles(spark: SparkSession, data_root: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     texts = page_text.extract_pages(table(spark, data_root, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = table(spark, data_root, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.vec_id % 20 == 0)
