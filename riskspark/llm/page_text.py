@@ -42,6 +42,8 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
                  r"((?:(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*(?:>|\Z)))", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Names that number an element don't tell its kind.
+NUMBERED = re.compile(r" \S*\d\S*(?= |$)")
 MIN_PAGES = 10
 
 
@@ -115,7 +117,7 @@ def skeleton(page: Page) -> tuple[str, list[int], list[str]]:
     """The page's tree with runs of like siblings as one: its shape, each element's node, each node's text."""
     labels, depth, node_of, last, runs = [page.labels[0]], [0], [0], {0: None}, {}
     for label, parent in zip(page.labels[1:], page.parents[1:]):
-        above = node_of[parent]
+        above, label = node_of[parent], NUMBERED.sub("", label)
         if last.get(above) is not None and labels[last[above]] == label:
             node = last[above]
         elif (above, label) in runs and label.partition(" ")[0] in ("p", "li", "tr", "td", "h2", "h3"):
@@ -171,28 +173,45 @@ def align(shape: str, model: str) -> tuple[int, ...]:
             path.append(i)
         trees.append((labels, children))
     (labels, below), (model_labels, model_below) = trees
-    partner = [-1] * len(labels)
-
-    @lru_cache(maxsize=None)
-    def match(a: int, b: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        if labels[a] != model_labels[b]:
-            return 0, ()
-        best = [[(0, ())] * (len(model_below[b]) + 1) for _ in range(len(below[a]) + 1)]
-        for i, x in enumerate(below[a], 1):
-            for j, y in enumerate(model_below[b], 1):
-                size, pairs = best[i - 1][j - 1]
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], (size + match(x, y)[0], (*pairs, (x, y))), key=lambda c: c[0])
-        return best[-1][-1][0] + 1, best[-1][-1][1]
-
-    waiting = [(0, 0)]
+    if labels[0] != model_labels[0]:
+        return (-1,) * len(labels)
+    # Pairs that can meet, parents before children; sizes are then found from the last pair back.
+    pairs, known = [(0, 0)], {(0, 0)}
+    for a, b in pairs:
+        new = [(x, y) for x in below[a] for y in model_below[b] if labels[x] == model_labels[y] and (x, y) not in known]
+        pairs += new
+        known.update(new)
+    size: dict[tuple[int, int], int] = {}
+    for a, b in reversed(pairs):
+        size[a, b] = 1 + _sizes(below[a], model_below[b], size)[-1][-1]
+    partner, waiting = [-1] * len(labels), [(0, 0)]
     while waiting:
         a, b = waiting.pop()
-        if match(a, b)[0]:
-            partner[a] = b
-            waiting += match(a, b)[1]
+        partner[a] = b
+        best = _sizes(below[a], model_below[b], size)
+        i, j = len(below[a]), len(model_below[b])
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                waiting.append((below[a][i], model_below[b][j]))
     return tuple(partner)
 
 
+def _sizes(left: list[int], right: list[int], size: dict[tuple[int, int], int]) -> list[list[int]]:
+    """Most matching nodes below the first i and the first j children, for all i and j."""
+    best = [[0] * (len(right) + 1)]
+    for x in left:
+        row = [0]
+        for j, y in enumerate(right):
+            row.append(max(best[-1][j + 1], row[j], best[-1][j] + size.get((x, y), 0)))
+        best.append(row)
+    return best
+
+
 def article_blocks(page: Page, nodes: list[int], template: frozenset[int]) -> list[str]:
     """Texts of the page's article, in order, given the nodes that belong to the host's template."""
     inside, aside = [False], [False]
