@@ -158,6 +158,8 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
             v = F.col(c)
         else:
             v = (clean_missing(df, c) + F.lit(0.0)).cast("string") if is_floating(dt) else F.col(c).cast("string")
+        if not isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+            v = F.concat(F.lit("="), v)  # The sketch leaves out empty strings.
         aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).alias(f"d{i}"))
     agg = df.agg(*aggs)
     return _unpivot_row(agg, [(c, [F.col(f"d{i}").cast("bigint")]) for i, c in enumerate(cols)],
@@ -273,20 +275,12 @@ def label_distribution(df: DataFrame, label: str = "TARGET") -> DataFrame:
         F.row_number().over(_tiny_window(F.desc("count"), F.asc(label))).alias("rank"))
 
 
-def heavy_keys(df: DataFrame, key: str, k: int = 5, support: float = 0.001) -> DataFrame:
-    """Approximate heaviest keys: frequent-item candidates, then exact counts.
+def heavy_keys(df: DataFrame, key: str, k: int = 5) -> DataFrame:
+    """The ``k`` keys with the most rows, smaller keys first among equals.
 
-    A one-pass frequent-items summary (bounded to about ``1/support``
-    candidates per task) finds every key holding more than ``support`` of
-    the rows; only those candidates are then counted exactly, so no
-    shuffle of all distinct keys is needed. When the summary yields fewer
-    than ``k`` candidates, the exact top ``k`` is computed instead
-    (per-partition top-k after a partial aggregate).
+    Rows are counted before the shuffle and each task keeps its own top ``k``,
+    so neither a heavy key nor the number of keys fills a task.
     """
-    keys = df.select(key).where(F.col(key).isNotNull())
-    candidates = keys.stat.freqItems([key], support).first()[0] or []
-    if len(candidates) >= k:
-        keys = keys.where(F.col(key).isin(list(candidates)))
-    counted = keys.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
     return counted.orderBy(F.desc("approx_rows"), F.asc(key)).limit(k).select(
         F.col(key).cast("bigint").alias("key"), F.col("approx_rows").cast("bigint"))

@@ -230,28 +230,15 @@ def count_invalid_labels(application: DataFrame, label: str = "TARGET") -> int:
 
 
 def restrict_to_customers(tables: dict[str, DataFrame], customers: DataFrame) -> dict[str, DataFrame]:
-    """Keep only the parent rows of ``customers`` and the history of their loans.
+    """Keep only the parent rows of ``customers``.
 
-    Each customer's features depend only on their own parent rows and those
-    loans' full histories, so features computed from the restricted tables
-    equal those from the full tables for these customers. Semi joins keep
-    every history row of a kept loan, repeats included.
+    Histories stay whole: the features roll them up per loan first, where a
+    loan with very many rows combines before the shuffle, and only then join
+    the kept parent rows. The result equals that of the full tables for these
+    customers.
     """
     keys = customers.select(CUSTOMER).where(F.col(CUSTOMER).isNotNull()).distinct()
-    bureau = tables["bureau"].join(keys, CUSTOMER, "left_semi")
-    previous = tables["previous_application"].join(keys, CUSTOMER, "left_semi")
-    credits = bureau.select("SK_ID_BUREAU").where(F.col("SK_ID_BUREAU").isNotNull())
-    loans = previous.select("SK_ID_PREV").where(F.col("SK_ID_PREV").isNotNull())
-    out = dict(tables)
-    out.update({
-        "bureau": bureau,
-        "previous_application": previous,
-        "bureau_balance": tables["bureau_balance"].join(credits, "SK_ID_BUREAU", "left_semi"),
-        "pos_cash_balance": tables["pos_cash_balance"].join(loans, "SK_ID_PREV", "left_semi"),
-        "installments_payments": tables["installments_payments"].join(loans, "SK_ID_PREV", "left_semi"),
-        "credit_card_balance": tables["credit_card_balance"].join(loans, "SK_ID_PREV", "left_semi"),
-    })
-    return out
+    return tables | {name: tables[name].join(keys, CUSTOMER, "left_semi") for name in ("bureau", "previous_application")}
 
 
 def feature_families(tables: dict[str, DataFrame]) -> list[DataFrame]:

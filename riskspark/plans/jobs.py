@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import profiling as prof
 from ..session import work_root
 from ..sources.catalog import (
-    CATALOG_TABLES, LENDING_TABLES, REQUIRED_COLUMNS, Catalog, read_stage, write_json_report, write_stage,
+    CATALOG_TABLES, LENDING_TABLES, REQUIRED_COLUMNS, Catalog, read_stage, write_json_report, write_stage, read_json_report
 )
 from . import features as feat
 from . import quality
@@ -308,37 +308,96 @@ FAMILY_STAGES = ["bureau_features", "bureau_balance_features", "previous_feature
                  "pos_cash_features", "installments_features", "credit_card_features"]
 
 
-def model_table_merge(spark: SparkSession, data_root: str) -> DataFrame:
-    """Build, check and write the model table; returns it read back.
+FAMILY_NAMES = ["bureau", "bureau_balance", "previous", "pos_cash", "installments", "credit_card"]
 
-    Each feature family is computed once and written as its own stage.
-    Checks run on the written stages before the model table is written:
-    every family holds one row per customer, and the joins keep the base
-    row count (checked on the written table's count).
-    """
-    base, _ = build_base(spark, data_root)
+
+def _stored_families(spark: SparkSession, data_root: str) -> list[DataFrame]:
+    """The six feature tables, each built once and written for the model table."""
+    root = f"{_stage_root(spark, data_root)}/merge"
     tables = raw_tables(spark, data_root, LENDING_TABLES[1:])
-    root = _stage_root(spark, data_root)
-    families = []
-    for name, fam in zip(FAMILY_STAGES, feat.feature_families(tables)):
-        write_stage(fam, root, name)
-        stored = read_stage(spark, root, name)
-        prof.check_unique(stored.select("SK_ID_CURR"), ["SK_ID_CURR"], name)
-        families.append(stored)
+    for name, family in zip(FAMILY_STAGES, feat.feature_families(tables)):
+        write_stage(family, root, name)
+    return [read_stage(spark, root, name) for name in FAMILY_STAGES]
+
+
+def uniqueness_report(base: DataFrame, families: dict[str, DataFrame], key: str = "SK_ID_CURR") -> DataFrame:
+    """Per feature table: rows, repeated keys, and the rows of ``base`` before and after joining it.
+
+    A key held by n rows of the table turns each of its base rows into n, which
+    gives the joined count from two counts per key, without the join's rows.
+    """
+    base_keys = base.groupBy(key).agg(F.count(F.lit(1)).alias("base"))
+    parts = []
+    for name, family in families.items():
+        held = family.groupBy(key).agg(F.count(F.lit(1)).alias("held"))
+        own = held.agg(F.coalesce(F.sum("held"), F.lit(0)).alias("feature_rows"),
+                       F.coalesce(F.sum(F.col("held") - 1), F.lit(0)).alias("duplicate_rows"))
+        joined = base_keys.join(held, key, "left").agg(
+            F.coalesce(F.sum("base"), F.lit(0)).alias("base_rows"),
+            F.coalesce(F.sum(F.col("base") * F.coalesce("held", F.lit(1))), F.lit(0)).alias("joined_rows"))
+        # Both sides are a single row.
+        parts.append(own.crossJoin(joined).select(
+            F.lit(name).alias("family"), "feature_rows", "duplicate_rows", "base_rows", "joined_rows",
+            ((F.col("duplicate_rows") == 0) & (F.col("joined_rows") == F.col("base_rows"))).alias("ok")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _checked_families(spark: SparkSession, data_root: str, base: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The saved uniqueness report, and the stored feature tables."""
+    families = _stored_families(spark, data_root)
+    report = uniqueness_report(base, dict(zip(FAMILY_NAMES, families)))
+    root = _report_root(spark, data_root)
+    write_json_report(report, root, "feature_table_uniqueness")
+    return read_json_report(spark, root, "feature_table_uniqueness", report.schema), families
+
+
+def feature_table_uniqueness(spark: SparkSession, data_root: str) -> DataFrame:
+    """Report repeated customers per feature table; write the model table only if there are none."""
+    base, labels = build_base(spark, data_root)
+    report, families = _checked_families(spark, data_root, base)
+    if not report.where(~F.col("ok")).head(1):
+        _write_model_table(spark, data_root, base, labels, families)
+    return report
+
+
+def _write_model_table(spark: SparkSession, data_root: str, base: DataFrame, labels: DataFrame | None,
+                       families: list[DataFrame]) -> DataFrame:
+    """Write the model table, its labels and its metadata."""
     model = _write_and_read(spark, data_root, feat.model_table(base, families), "model_table")
-    prof.check_row_count(base, model)
+    if labels is not None:
+        _write_and_read(spark, data_root, labels, "model_labels")
+    write_json_report(_model_metadata(model, base, labels is not None), _report_root(spark, data_root), "model_metadata")
     return model
 
 
-def model_table_metadata(spark: SparkSession, data_root: str) -> DataFrame:
-    """Rows, feature count, added features, key columns and label presence of the model table."""
-    model, _ = raw_to_model_table(spark, data_root)
-    has_target = "TARGET" in _catalog(spark, data_root).scan("application").columns
-    meta = model.agg(F.count(F.lit(1)).alias("rows")).select(
+def model_table_merge(spark: SparkSession, data_root: str) -> DataFrame:
+    """Build, check and write the model table with labels and metadata; returns it read back.
+
+    Each feature family is computed once. Every family must hold one row per
+    customer and keep the number of applicants; otherwise the job fails before
+    it writes the model table.
+    """
+    base, labels = build_base(spark, data_root)
+    report, families = _checked_families(spark, data_root, base)
+    for row in report.where(~F.col("ok")).collect():
+        if row["duplicate_rows"]:
+            raise prof.DuplicateKeyError(f"{row['family']}: {row['duplicate_rows']} rows repeat a customer")
+        raise prof.RowCountChangedError(f"{row['family']}: {row['joined_rows']} rows after the join, {row['base_rows']} before")
+    return _write_model_table(spark, data_root, base, labels, families)
+
+
+def _model_metadata(model: DataFrame, base: DataFrame, has_target: bool) -> DataFrame:
+    return model.agg(F.count(F.lit(1)).alias("rows")).select(
         F.col("rows").cast("bigint"), F.lit(len(model.columns)).cast("bigint").alias("n_features"),
-        F.lit(len(feat.engineered_feature_names())).cast("bigint").alias("n_added_features"),
+        F.lit(len(model.columns) - len(base.columns)).cast("bigint").alias("n_added_features"),
         F.array(*[F.lit(c) for c in model.columns if c.startswith("SK_ID")]).cast("array<string>")
         .alias("id_columns"), F.lit(has_target).alias("has_target"))
+
+
+def model_table_metadata(spark: SparkSession, data_root: str) -> DataFrame:
+    """Rows, feature count, added features, key columns and label presence of the model table."""
+    model, labels = raw_to_model_table(spark, data_root)
+    meta = _model_metadata(model, build_base(spark, data_root)[0], labels is not None)
     write_json_report(meta, _report_root(spark, data_root), "model_metadata")
     return meta
 

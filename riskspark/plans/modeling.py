@@ -6,8 +6,8 @@
   missing-aware encoding, weights 1:5, learning rate 0.05.
 
 Fitted models are stored under the work folder, keyed by a fingerprint of
-the exact training rows and settings, so a refit on identical rows (for
-example test evaluation and publishing) is done once and reloaded after.
+the exact training rows and settings, so that reports and scoring jobs can
+load the fit that a training job made. Training jobs always fit.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def fingerprint(df: DataFrame, settings: dict) -> str:
     """Digest of the rows (order-free) and the settings: one aggregate, no shuffle."""
     cols = sorted(df.columns)
     row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("h")).first()
+                 F.sum(F.xxhash64(*[x for c in cols for x in (F.isnull(c), F.col(c))])
+                       .cast("decimal(38,0)")).alias("h")).first()
     text = json.dumps({"n": row["n"], "h": str(row["h"]), "cols": cols, "settings": settings,
                        "version": __version__},
                       sort_keys=True, default=str)
@@ -105,7 +106,7 @@ def train_logistic(train: DataFrame, numeric: list[str], categorical: list[str],
 class BoostedSettings:
     """Boosted-tree settings; trees are grown level-wise by MLlib."""
 
-    max_depth: int = 5
+    max_depth: int = 4  # Level-wise trees of this depth have at most 16 leaves.
     max_iter: int = 300
     step_size: float = 0.05
     min_instances_per_node: int = 20
@@ -113,6 +114,7 @@ class BoostedSettings:
     seed: int = 42
     early_stop_above: int = 10_000
     validation_share: float = 0.10
+    patience: int = 10
     positive_weight: float = 5.0
 
     def as_dict(self) -> dict:
@@ -172,19 +174,34 @@ def train_boosted(train: DataFrame, inputs: list[str], settings: BoostedSettings
                         minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
                         seed=settings.seed, featureSubsetStrategy="all", subsamplingRate=1.0,
                         cacheNodeIds=False, checkpointInterval=10)
-    if n_train > settings.early_stop_above:
-        # Stop at the first round whose holdout log-loss does not improve; MLlib's
-        # default relative tolerance (1 %) would stop a 0.05-rate model after a round or two.
-        data = data.withColumn("__valid", validation_flag(settings))
-        gbt = gbt.setValidationIndicatorCol("__valid").setParams(validationTol=0.0)
-    # Few, well-filled partitions: every boosting round launches several jobs.
-    target_parts = max(1, min(data.rdd.getNumPartitions(), -(-n_train // 200_000)))
+    # Every core takes part, and partitions stay below about 200,000 rows.
+    target_parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-n_train // 200_000))
     data = data.repartition(target_parts, KEY).persist()
     try:
-        fitted = Pipeline(stages=[encoder, assembler, gbt]).fit(data)
+        if n_train <= settings.early_stop_above:
+            return Pipeline(stages=[encoder, assembler, gbt]).fit(data)
+        held_out = validation_flag(settings)
+        fitting = data.where(~held_out)
+        fitted = Pipeline(stages=[encoder, assembler, gbt]).fit(fitting)
+        prepared = fitted.stages[1].transform(fitted.stages[0].transform(data.where(held_out)))
+        rounds = rounds_to_keep(fitted.stages[2].evaluateEachIteration(prepared), settings.patience)
+        if rounds < settings.max_iter:
+            # The same rows and seed give the same trees, only fewer of them.
+            fitted = Pipeline(stages=[encoder, assembler, gbt.setMaxIter(rounds)]).fit(fitting)
+        return fitted
     finally:
         data.unpersist()
-    return fitted
+
+
+def rounds_to_keep(losses: list[float], patience: int) -> int:
+    """Rounds up to the best loss before ``patience`` rounds in a row bring no better one."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
 
 
 def boosted_scores(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -195,25 +212,35 @@ def boosted_scores(model: PipelineModel, df: DataFrame, keep: list[str]) -> Data
 
 
 def fit_or_load_boosted(train: DataFrame, inputs: list[str], store: str,
-                        settings: BoostedSettings = BoostedSettings()) -> PipelineModel:
-    """Reload a boosted model fitted on the same rows and settings, or fit and store it."""
+                        settings: BoostedSettings = BoostedSettings(), refit: bool = False) -> PipelineModel:
+    """Reload a boosted model fitted on the same rows and settings, or fit and store it.
+
+    With ``refit`` the model is always fitted.
+    """
     rows = train.select(*unique_columns(KEY, LABEL, *inputs))
     tag = fingerprint(rows, {"inputs": inputs, **settings.as_dict()})
     path = f"{store.rstrip('/')}/boosted-{tag}"
-    if saved_model_exists(train.sparkSession, path):
-        return PipelineModel.load(path)
+    if not refit and completion_key(train.sparkSession, path) == tag:
+        return PipelineModel.load(f"{path}/model")
     model = train_boosted(rows, inputs, settings)
-    model.write().overwrite().save(path)
+    model.write().overwrite().save(f"{path}/model")
+    mark_complete(train.sparkSession, path, tag)
     return model
 
 
-def saved_model_exists(spark, path: str) -> bool:
+def mark_complete(spark, path: str, key: str) -> None:
+    """Write the key of a saved model; done last, it says that everything before it is there."""
+    spark.createDataFrame([(key,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/complete")
+
+
+def completion_key(spark, path: str) -> str | None:
+    """The key that a completely saved model was marked with, or None."""
     try:
-        spark.read.text(f"{path}/metadata").limit(1).collect()
-        return True
+        row = spark.read.text(f"{path}/complete").first()
+        return row[0] if row else None
     except AnalysisException as err:
         if is_missing_path(err):
-            return False
+            return None
         raise
 
 

@@ -31,6 +31,9 @@ from . import training
 STRING_MAP = T.MapType(T.StringType(), T.StringType())
 FEATURES_ONLY = T.StructType([T.StructField("features", STRING_MAP)])
 THRESHOLD = 0.5
+STRICT = {"allowSingleQuotes": "false"}
+# Decimal numbers and the names of the special ones; casts also take Java's suffixes and hexadecimals.
+NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|nan|inf|infinity)\s*$"
 
 
 def request_model_inputs(application: DataFrame) -> list[str]:
@@ -49,14 +52,18 @@ def decode_requests(requests: DataFrame, inputs: list[str]) -> DataFrame:
     def is_input(name: Column) -> Column:
         return name.isin(*inputs)
 
-    body = F.from_json(F.col("payload"), STRING_MAP)
-    typed = F.from_json(F.col("payload"), FEATURES_ONLY)["features"]
+    # A payload is one JSON value if it is the only element of an array and of an
+    # object put around it; the reader alone would ignore what follows a value.
+    alone = ((F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(STRING_MAP), STRICT)) == 1)
+             & (F.size(F.from_json(F.concat(F.lit('{"v":'), "payload", F.lit("}")), STRING_MAP, STRICT)) == 1))
+    body = F.when(alone, F.from_json(F.col("payload"), STRING_MAP, STRICT))
+    typed = F.from_json(F.col("payload"), FEATURES_ONLY, STRICT)["features"]
     decoded = requests.withColumns({"__body": body, "__typed": typed})
-    values = F.from_json(F.col("__body")["features"], STRING_MAP)
+    values = F.from_json(F.col("__body")["features"], STRING_MAP, STRICT)
     decoded = decoded.withColumn("features", F.when(F.col("__typed").isNotNull(), values))
     bad_value = F.exists(F.map_entries("features"),
                          lambda e: is_input(e["key"]) & e["value"].isNotNull()
-                         & e["value"].try_cast("double").isNull())
+                         & ~e["value"].rlike(NUMBER))
     error = (F.when(F.col("__body").isNull(), F.lit("bad_json"))
              .when(F.col("features").isNull(), F.lit("no_features"))
              .when(bad_value, F.lit("bad_value")))

@@ -2,14 +2,17 @@
 
 Each job takes ``(spark, data_root)``, rebuilds the model table from the
 raw tables, and writes its stage tables, reports and models under the
-per-dataset work folder. Fitted models are reused across jobs when the
-training rows and settings are identical (see ``modeling.fingerprint``).
+per-dataset work folder. Training, test evaluation and publishing always fit;
+reports and scores load a stored fit of identical rows and settings if there is
+one (see ``modeling.fingerprint``).
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import __version__
 from ..operators.evaluation import classification_report, confusion_metrics, roc_auc_value
 from ..operators.preprocessing import DesignSpec
 from ..operators.splitting import split_report, stratified_split, union_splits
@@ -27,7 +31,7 @@ from . import modeling as ml
 
 KEY, LABEL = ml.KEY, ml.LABEL
 
-# Settings of the champion model: depth 5, 300 rounds, rate 0.05, 255 bins, weights 1:5, seed 42.
+# Settings of the champion model: depth 4, 300 rounds, rate 0.05, 255 bins, weights 1:5, seed 42.
 BOOSTED_SETTINGS = ml.BoostedSettings()
 
 
@@ -92,12 +96,12 @@ def _spec_to_json(spec: DesignSpec) -> str:
 
 
 def fit_or_load_logistic(train: DataFrame, numeric: list[str], categorical: list[str],
-                         store: str) -> ml.LogisticFit:
+                         store: str, refit: bool = False) -> ml.LogisticFit:
     rows = train.select(*ml.unique_columns(KEY, LABEL, *numeric, *categorical))
     tag = ml.fingerprint(rows, {"numeric": numeric, "categorical": categorical, "kind": "logistic"})
     path = f"{store}/logistic-{tag}"
     spark = train.sparkSession
-    if ml.saved_model_exists(spark, f"{path}/model"):
+    if not refit and ml.completion_key(spark, path) == tag:
         spec_row = spark.read.text(f"{path}/spec").first()[0]
         raw = json.loads(spec_row)
         raw["scaling"] = {k: tuple(v) for k, v in raw["scaling"].items()}
@@ -109,6 +113,7 @@ def fit_or_load_logistic(train: DataFrame, numeric: list[str], categorical: list
         .write.mode("overwrite").text(f"{path}/spec")
     spark.createDataFrame([(json.dumps(fit.weights),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/weights")
+    ml.mark_complete(spark, path, tag)
     return fit
 
 
@@ -123,19 +128,19 @@ BOOSTED_METRICS = T.StructType([
     T.StructField("n_features", T.LongType())])
 
 
-def _logistic_fit(spark: SparkSession, data_root: str, data: DataFrame) -> tuple[ml.LogisticFit, list, list]:
+def _logistic_fit(spark: SparkSession, data_root: str, data: DataFrame, refit: bool = False) -> tuple[ml.LogisticFit, list, list]:
     numeric, categorical = ml.model_inputs(data.drop(LABEL, "split"))
     train, _, _ = _parts(data)
-    return fit_or_load_logistic(train, numeric, categorical, _store(spark, data_root)), numeric, categorical
+    return fit_or_load_logistic(train, numeric, categorical, _store(spark, data_root), refit), numeric, categorical
 
 
 def baseline_logistic_training(spark: SparkSession, data_root: str) -> DataFrame:
     """Fit the balanced logistic model on train rows; report validation AUC and input counts."""
-    return _baseline(spark, data_root, labelled_model_table(spark, data_root))
+    return _baseline(spark, data_root, labelled_model_table(spark, data_root), refit=True)
 
 
-def _baseline(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
-    fit, numeric, categorical = _logistic_fit(spark, data_root, data)
+def _baseline(spark: SparkSession, data_root: str, data: DataFrame, refit: bool = False) -> DataFrame:
+    fit, numeric, categorical = _logistic_fit(spark, data_root, data, refit)
     _, valid, _ = _parts(data)
     scored = fit.score(valid, [KEY, LABEL])
     auc = roc_auc_value(scored, LABEL, "probability_default")
@@ -155,13 +160,13 @@ def _boosted_inputs(data: DataFrame) -> list[str]:
 
 def champion_boosted_training(spark: SparkSession, data_root: str) -> DataFrame:
     """Fit weighted boosted trees on train rows; report validation AUC."""
-    return _champion(spark, data_root, labelled_model_table(spark, data_root))
+    return _champion(spark, data_root, labelled_model_table(spark, data_root), refit=True)
 
 
-def _champion(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
+def _champion(spark: SparkSession, data_root: str, data: DataFrame, refit: bool = False) -> DataFrame:
     inputs = _boosted_inputs(data)
     train, valid, _ = _parts(data)
-    model = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root), BOOSTED_SETTINGS)
+    model = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root), BOOSTED_SETTINGS, refit)
     scored = ml.boosted_scores(model, valid, [KEY, LABEL])
     auc = roc_auc_value(scored, LABEL, "probability_default")
     root = _root(spark, data_root)
@@ -191,11 +196,11 @@ def _comparison(spark: SparkSession, data_root: str) -> DataFrame:
     return report
 
 
-def _refit(spark: SparkSession, data_root: str, data: DataFrame) -> tuple[PipelineModel, list[str]]:
+def _refit(spark: SparkSession, data_root: str, data: DataFrame, refit: bool = True) -> tuple[PipelineModel, list[str]]:
     inputs = _boosted_inputs(data)
     train, valid, _ = _parts(data)
     return ml.fit_or_load_boosted(union_splits(train, valid), inputs, _store(spark, data_root),
-                                  BOOSTED_SETTINGS), inputs
+                                  BOOSTED_SETTINGS, refit), inputs
 
 
 TEST_COLUMNS = ["model", "roc_auc_test", "accuracy", "precision_0", "recall_0", "f1_0", "support_0",
@@ -204,11 +209,11 @@ TEST_COLUMNS = ["model", "roc_auc_test", "accuracy", "precision_0", "recall_0",
 
 def test_set_evaluation(spark: SparkSession, data_root: str) -> DataFrame:
     """Refit boosted trees on train plus valid; ROC-AUC and class report on test rows."""
-    return _test_evaluation(spark, data_root, labelled_model_table(spark, data_root))
+    data = labelled_model_table(spark, data_root)
+    return _test_evaluation(spark, data_root, data, _refit(spark, data_root, data)[0])
 
 
-def _test_evaluation(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
-    model, _ = _refit(spark, data_root, data)
+def _test_evaluation(spark: SparkSession, data_root: str, data: DataFrame, model: PipelineModel) -> DataFrame:
     _, _, test = _parts(data)
     scored = ml.boosted_scores(model, test, [KEY, LABEL]).persist()
     try:
@@ -221,31 +226,48 @@ def _test_evaluation(spark: SparkSession, data_root: str, data: DataFrame) -> Da
         rows = out.collect()
     finally:
         scored.unpersist()
-    return spark.createDataFrame(rows, out.schema)
+    report = spark.createDataFrame(rows, out.schema)
+    write_json_report(report, _root(spark, data_root), "test_report")
+    return report
 
 
 def champion_model_publish(spark: SparkSession, data_root: str) -> DataFrame:
     """Refit on train plus valid, save the model and its ordered input manifest."""
-    return _publish(spark, data_root, labelled_model_table(spark, data_root))
+    data = labelled_model_table(spark, data_root)
+    return _publish(spark, data_root, data, *_refit(spark, data_root, data))
+
 
+def source_key(spark: SparkSession, data_root: str) -> str:
+    """Digest of the files behind the lending tables: their names, sizes and times of change."""
+    files = [table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             for table in jobs.raw_tables(spark, data_root, jobs.LENDING_TABLES).values()]
+    every = reduce(DataFrame.union, files)
+    total = every.agg(F.sum(F.xxhash64(*every.columns).cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(f"{total} {BOOSTED_SETTINGS} {__version__}".encode()).hexdigest()[:16]
 
-def _publish(spark: SparkSession, data_root: str, data: DataFrame) -> DataFrame:
-    model, inputs = _refit(spark, data_root, data)
+
+def _publish(spark: SparkSession, data_root: str, data: DataFrame, model: PipelineModel,
+             inputs: list[str]) -> DataFrame:
     path = published_model_path(spark, data_root)
     model.write().overwrite().save(f"{path}/model")
     types = {f.name: f.dataType.simpleString() for f in data.schema.fields}
     ml.save_manifest(spark, inputs, types, f"{path}/manifest")
+    ml.mark_complete(spark, path, source_key(spark, data_root))
     return spark.read.schema("position int, column string, type string").json(f"{path}/manifest") \
         .orderBy("position")
 
 
 def load_published(spark: SparkSession, data_root: str, publish_if_missing: bool = True
                    ) -> tuple[PipelineModel, list[str]]:
-    """The published model and its ordered inputs, publishing first if needed."""
+    """The published model and its ordered inputs.
+
+    Publishes first if there is no complete model, or if the tables have
+    changed since it was fitted.
+    """
     path = published_model_path(spark, data_root)
-    if not ml.saved_model_exists(spark, f"{path}/model"):
+    if ml.completion_key(spark, path) != source_key(spark, data_root):
         if not publish_if_missing:
-            raise FileNotFoundError(f"no published model at {path}")
+            raise FileNotFoundError(f"no model of the present tables at {path}")
         champion_model_publish(spark, data_root)
     manifest = spark.read.schema("position int, column string, type string").json(f"{path}/manifest")
     inputs = [r["column"] for r in manifest.orderBy("position").collect()]
@@ -274,6 +296,7 @@ def validation_scores(spark: SparkSession, data_root: str) -> DataFrame:
 
 def end_to_end_training_run(spark: SparkSession, data_root: str) -> DataFrame:
     """Features, split, both models, comparison, test evaluation and published model."""
+    jobs.base_table_build(spark, data_root)
     model_table = jobs.model_table_merge(spark, data_root)
     model_rows = model_table.count()
     data = labelled_model_table(spark, data_root, model_table)
@@ -281,16 +304,49 @@ def end_to_end_training_run(spark: SparkSession, data_root: str) -> DataFrame:
     # The three fits are independent and each boosted fit keeps about one core
     # busy, so they run as concurrent Spark jobs from driver threads.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        base_job = pool.submit(_baseline, spark, data_root, data)
-        champ_job = pool.submit(_champion, spark, data_root, data)
+        base_job = pool.submit(_baseline, spark, data_root, data, True)
+        champ_job = pool.submit(_champion, spark, data_root, data, True)
         refit_job = pool.submit(_refit, spark, data_root, data)
         base, champ = base_job.result().first(), champ_job.result().first()
-        refit_job.result()
+        model, inputs = refit_job.result()
     _comparison(spark, data_root)
-    test = _test_evaluation(spark, data_root, data).first()
-    n_inputs = _publish(spark, data_root, data).count()
+    test = _test_evaluation(spark, data_root, data, model).first()
+    n_inputs = _publish(spark, data_root, data, model, inputs).count()
     row = (model_rows, sizes.get("train", 0), sizes.get("valid", 0), sizes.get("test", 0),
            n_inputs, base["roc_auc_valid"], champ["roc_auc_valid"], test["roc_auc_test"])
     return spark.createDataFrame([row], "model_rows bigint, train_rows bigint, valid_rows bigint, "
                                         "test_rows bigint, n_inputs bigint, roc_auc_valid_logistic double, "
                                         "roc_auc_valid_boosted double, roc_auc_test double")
+
+
+RESULT_COLUMNS = ["n_rows", "roc_auc", "accuracy", "precision_0", "recall_0", "f1_0", "support_0", "precision_1",
+                  "recall_1", "f1_1", "support_1"]
+
+
+def _result_row(scored: DataFrame, model: str, split: str) -> DataFrame:
+    """ROC-AUC and class report of scored rows, in one row."""
+    auc = roc_auc_value(scored, LABEL, "probability_default")
+    measured = confusion_metrics(scored, LABEL, "prediction").withColumns({
+        "support_0": F.col("s0").cast("bigint"), "support_1": F.col("s1").cast("bigint"), "roc_auc": F.lit(auc)})
+    return measured.withColumn("n_rows", F.col("support_0") + F.col("support_1")).select(
+        F.lit(model).alias("model"), F.lit(split).alias("split"), *RESULT_COLUMNS)
+
+
+def model_results_report(spark: SparkSession, data_root: str) -> DataFrame:
+    """Both models on validation rows and the refitted boosted model on test rows, read back from the saved reports."""
+    data = labelled_model_table(spark, data_root)
+    train, valid, test = _parts(data)
+    store, inputs, keep = _store(spark, data_root), _boosted_inputs(data), [KEY, LABEL]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        logistic = pool.submit(_logistic_fit, spark, data_root, data)
+        boosted = pool.submit(ml.fit_or_load_boosted, train, inputs, store, BOOSTED_SETTINGS)
+        refitted = pool.submit(_refit, spark, data_root, data, False)
+        scored = {"results_logistic_valid": (logistic.result()[0].score(valid, keep), ml.LOGISTIC, "valid"),
+                  "results_boosted_valid": (ml.boosted_scores(boosted.result(), valid, keep), ml.BOOSTED, "valid"),
+                  "results_boosted_test": (ml.boosted_scores(refitted.result()[0], test, keep), ml.BOOSTED, "test")}
+    root, saved = _root(spark, data_root), []
+    for name, (rows, model, split) in scored.items():
+        report = _result_row(rows, model, split)
+        write_json_report(report, root, name)
+        saved.append(read_json_report(spark, root, name, report.schema))
+    return reduce(DataFrame.unionByName, saved)

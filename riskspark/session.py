@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -51,12 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name: one folder
-        # on this machine is shared by definition, and every local session
-        # uses the same one so stored model fits are found again.
-        root = os.path.join(tempfile.gettempdir(), "riskspark-local")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans import modeling as ml
 from ..plans import scoring, training
 from ..session import work_root
 from ..sources.catalog import Catalog
@@ -16,8 +17,13 @@ from .requests import StreamPaths, await_all, request_stream, start_scoring, sta
 
 
 def _requests(spark: SparkSession, data_root: str) -> DataFrame:
-    schema = Catalog(spark, data_root).scan("score_requests").schema
-    return request_stream(spark, data_root, schema, file_glob="score_requests.parquet")
+    """The request table as a stream, whether it is a folder of part files or a single file."""
+    table = Catalog(spark, data_root).scan("score_requests")
+    first = table.select("_metadata.file_name").first()
+    if first and first[0] == "score_requests.parquet":
+        # Spark streams folders only: take the one file from the folder around it.
+        return request_stream(spark, data_root, table.schema, file_glob="score_requests.parquet")
+    return request_stream(spark, f"{data_root}/score_requests.parquet", table.schema)
 
 
 def request_validation_stream(spark: SparkSession, data_root: str) -> DataFrame:
@@ -32,6 +38,8 @@ def request_scoring_stream(spark: SparkSession, data_root: str) -> DataFrame:
     """Score requests as they arrive with the published model, loaded once per run."""
     model, inputs = training.load_published(spark, data_root)
     request_inputs = scoring.request_model_inputs(Catalog(spark, data_root).scan("application"))
-    paths = StreamPaths(f"{work_root(spark, data_root)}/streams/request_scoring")
+    # Each published model has its own sink, so that a new one scores all requests again.
+    key = ml.completion_key(spark, training.published_model_path(spark, data_root))
+    paths = StreamPaths(f"{work_root(spark, data_root)}/streams/request_scoring-{key}")
     await_all([start_scoring(_requests(spark, data_root), model, inputs, request_inputs, paths)])
     return spark.read.parquet(paths.sink("scores"))

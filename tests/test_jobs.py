@@ -111,3 +111,22 @@ def test_validation_scores_reproduce_reported_auc(spark, sf0001, monkeypatch):
         assert roc_auc_value(part, "TARGET", "probability_default") == pytest.approx(reported, abs=1e-12)
     logistic = scores.where(F.col("model") == ml.LOGISTIC)
     assert logistic.where((F.col("probability_default") > 0.5) != (F.col("prediction") == 1)).count() == 0
+
+
+def test_uniqueness_report_counts_repeats_and_joined_rows(spark):
+    base = spark.createDataFrame([(1,), (2,), (3,)], "SK_ID_CURR long")
+    sound = spark.createDataFrame([(1, 0.5)], "SK_ID_CURR long, x double")
+    repeated = spark.createDataFrame([(1, 0.5), (1, 0.6), (9, 0.1), (9, 0.1), (None, 1.0)], "SK_ID_CURR long, x double")
+    got = {r["family"]: tuple(r)[1:] for r in jobs.uniqueness_report(base, {"sound": sound, "repeated": repeated}).collect()}
+    assert got == {"sound": (1, 0, 3, 3, True), "repeated": (5, 2, 3, 4, False)}
+
+
+def test_no_model_table_after_a_repeated_customer(spark, sf0001, tmp_path, monkeypatch):
+    root = str(_copy_root(sf0001, tmp_path / "raw"))
+    sound = feat.feature_families
+    # A faulty build: the first feature table has every customer twice.
+    monkeypatch.setattr(feat, "feature_families", lambda tables: [f.union(f) if i == 0 else f for i, f in enumerate(sound(tables))])
+    with pytest.raises(jobs.prof.DuplicateKeyError, match="bureau"):
+        jobs.model_table_merge(spark, root)
+    with pytest.raises(MissingStageError):
+        read_stage(spark, f"{jobs.work_root(spark, root)}/stages", "model_table")

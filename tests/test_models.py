@@ -76,12 +76,46 @@ def test_fit_store_reuses_identical_fits(spark, tmp_path):
     assert second.stages[-1].trees[0].toDebugString == first.stages[-1].trees[0].toDebugString
 
 
-def test_early_stopping_path_above_threshold(spark):
+def test_rounds_end_after_ten_without_a_better_loss():
+    noisy = [1.0, 0.9, 0.95, 0.8, 0.85, 0.7] + [0.75] * 9 + [0.6] + [0.65] * 10 + [0.1]
+    assert ml.rounds_to_keep(noisy, 10) == 16
+    assert ml.rounds_to_keep([3.0, 2.0, 1.0], 10) == 3
+
+
+def test_a_weak_signal_above_the_threshold_is_not_given_up_at_the_first_bad_round(spark):
     df = _planted(spark, 2500)
     # A low threshold takes the early-stopping path without a large input.
-    settings = ml.BoostedSettings(max_iter=40, max_bins=32, early_stop_above=1000)
+    settings = ml.BoostedSettings(max_iter=30, max_bins=32, early_stop_above=1000)
     model = ml.train_boosted(df, ["a", "b", "noise"], settings)
-    rounds = len(model.stages[-1].trees)
-    assert 1 <= rounds <= 40
-    scored = ml.boosted_scores(model, df.drop("TARGET"), ["SK_ID_CURR"])
-    assert scored.count() == 2500
+    held_out = df.where(ml.validation_flag(settings)).withColumn("__y", F.col("TARGET").cast("double"))
+    full = ml.train_boosted(df.where(~ml.validation_flag(settings)), ["a", "b", "noise"],
+                            ml.BoostedSettings(max_iter=30, max_bins=32))
+    losses = full.stages[-1].evaluateEachIteration(full.stages[1].transform(full.stages[0].transform(
+        held_out.withColumn("__w", F.when(F.col("TARGET") == 1, 5.0).otherwise(1.0)))))
+    assert len(model.stages[-1].trees) == ml.rounds_to_keep(losses, settings.patience)
+
+
+def test_trees_keep_to_31_leaves(spark):
+    rows = [(i, int(i * 7919 % 1024 % 3 == 0), float(i * 7919 % 1024), float(i % 61)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, a double, b double")
+    model = ml.train_boosted(df, ["a", "b"], ml.BoostedSettings(max_iter=4))
+    leaves = [tree.toDebugString.count("Predict:") for tree in model.stages[-1].trees]
+    assert 8 < max(leaves) <= 31
+
+
+def test_fingerprint_tells_where_a_null_stands(spark):
+    schema = "a int, b int"
+    left, right = spark.createDataFrame([(5, None)], schema), spark.createDataFrame([(None, 5)], schema)
+    assert ml.fingerprint(left, {}) != ml.fingerprint(right, {})
+
+
+def test_a_half_written_model_is_fitted_again(spark, tmp_path):
+    df, settings = _planted(spark, 400), ml.BoostedSettings(max_iter=2, max_bins=16)
+    ml.fit_or_load_boosted(df, ["a", "b"], str(tmp_path), settings)
+    (stored,) = tmp_path.iterdir()
+    # What an interrupted save leaves: the model's metadata, no trees and no mark.
+    (stored / "complete").rename(tmp_path / "mark")
+    (stored / "model" / "stages").rename(tmp_path / "stages")
+    again = ml.fit_or_load_boosted(df, ["a", "b"], str(tmp_path), settings)
+    assert len(again.stages[-1].trees) == 2
+    assert ml.completion_key(spark, str(stored))

@@ -115,3 +115,8 @@ def test_heavy_keys_with_few_distinct_keys(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
     got = [(r["key"], r["approx_rows"]) for r in prof.heavy_keys(df, "k", 5).collect()]
     assert got == [(1, 2), (2, 1)]
+
+
+def test_approximate_counts_see_empty_strings(spark):
+    df = spark.createDataFrame([("", ""), ("", "a"), (None, "")], "one string, two string")
+    assert {r["column"]: r["approx_distinct"] for r in prof.approx_distinct_counts(df).collect()} == {"one": 1, "two": 2}

@@ -37,6 +37,20 @@ def test_request_error_kinds(spark):
         11: ("bad_json", None, None), 12: (None, 1, 0)}
 
 
+def test_only_json_and_plain_numbers_pass(spark):
+    # Made-up bodies that a lenient reader takes for valid.
+    got = _decode(spark, [
+        '{"features": {"DAYS_BIRTH": 1}} trailing',
+        '{"features": {"DAYS_BIRTH": 1}}, {"features": {}}',
+        '{"features": {"DAYS_BIRTH": 1}}, "w": 2',
+        "{'features': {'DAYS_BIRTH': 1}}",
+        '{"features": {"DAYS_BIRTH": "12d"}}',
+        '{"features": {"DAYS_BIRTH": "0x1p3"}}',
+        '{"features": {"DAYS_BIRTH": " -1.5e3 "}}',
+    ])
+    assert [got[i][0] for i in range(7)] == ["bad_json"] * 4 + ["bad_value"] * 2 + [None]
+
+
 def _is_number(text):
     try:
         float(text)

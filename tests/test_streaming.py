@@ -3,6 +3,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from riskspark.plans import scoring
+from riskspark.streaming.jobs import request_validation_stream
 from riskspark.streaming.requests import StreamPaths, await_all, request_stream, start_validation
 
 
@@ -28,3 +29,10 @@ def test_validation_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_p
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
     quarantine = spark.read.parquet(paths.sink("quarantine"))
     assert quarantine.count() == batch.where(F.col("error").isNotNull()).count()
+
+
+def test_validation_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    shutil.copy(f"{sf0001}/application.parquet", tmp_path / "application.parquet")
+    requests = spark.read.parquet(f"{sf0001}/score_requests.parquet")
+    requests.repartition(3).write.parquet(str(tmp_path / "score_requests.parquet"))
+    assert request_validation_stream(spark, str(tmp_path)).count() == requests.count()
