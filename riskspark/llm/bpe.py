@@ -31,7 +31,7 @@ from riskspark.llm.arrow_text import (flat_bytes, gather_runs, strings_between,
 # The split of a byte-level tokenizer that names no pattern of its own.
 BYTE_LEVEL_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                       r"""|\s+(?!\S)|\s+""")
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 700_000
 CHUNK_BYTES = 1024
 WINDOW = 32
 
@@ -54,9 +54,11 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         with open(tokenizer_path, encoding="utf-8") as file:
-            self.spec = json.load(file)
-        self.specials = [t["content"] for t in self.spec.get("added_tokens") or []]
-        self._ranks = self._rank_encoding()
+            spec = json.load(file)
+        self.specials = [t["content"] for t in spec.get("added_tokens") or []]
+        # Without a decoder, decoded tokens are put together with a space between them.
+        self.glue = "" if spec.get("decoder") else " "
+        self._ranks = self._rank_encoding(spec)
         probe = ["It's", " 12", " odd", "  \n", " words,", "\nwith", " ünïts"]
         whole = self.encode_whole(["".join(probe)])[0]
         self.by_word = whole == [i for ids in self.encode_whole(probe) for i in ids]
@@ -68,10 +70,10 @@ class WordEncoder:
         self._start = np.zeros(1 << 14, np.int64)
         self._used = 0
 
-    def _rank_encoding(self):
+    def _rank_encoding(self, spec: dict):
         """The same vocabulary as ranks, several times faster, for plain byte-level tokenizers."""
-        model, before = self.spec["model"], self.spec.get("pre_tokenizer") or {}
-        if (self.spec.get("normalizer") or before.get("type") != "ByteLevel"
+        model, before = spec["model"], spec.get("pre_tokenizer") or {}
+        if (spec.get("normalizer") or before.get("type") != "ByteLevel"
                 or before.get("add_prefix_space") or not before.get("use_regex", True)
                 or model.get("type") != "BPE" or model.get("end_of_word_suffix")):
             return None
@@ -166,7 +168,7 @@ def encode_decode(encoder: WordEncoder, texts: pa.Array,
     """Ids and decoded text of each text, equal to encoding and decoding it whole."""
     data, bounds = flat_bytes(texts)
     cuts = rolling_cuts(data, bounds, chunk_bytes)
-    glue = "" if encoder.spec.get("decoder") else " "
+    glue = encoder.glue
     decode = lambda lists: encoder.tokenizer.decode_batch(lists, skip_special_tokens=False)
     while True:
         chunks = strings_between(data, cuts).dictionary_encode()
