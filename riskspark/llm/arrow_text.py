@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # ASCII white space, and the first bytes of the UTF-8 characters that Unicode counts as white space.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

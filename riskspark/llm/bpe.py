@@ -31,7 +31,8 @@ from riskspark.llm.arrow_text import (flat_bytes, gather_runs, strings_between,
 # The split of a byte-level tokenizer that names no pattern of its own.
 BYTE_LEVEL_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                       r"""|\s+(?!\S)|\s+""")
-MAX_CACHED_WORDS = 700_000
+# Words remembered by a worker: ranks find ids again faster than a tokenizer does.
+MAX_CACHED_WORDS = {"ranks": 150_000, "tokenizer": 700_000}
 CHUNK_BYTES = 1024
 WINDOW = 32
 
@@ -121,7 +122,7 @@ class WordEncoder:
         return ids, np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(cuts, bounds)]
 
     def _entries(self, words: list[str]) -> np.ndarray:
-        if len(self._entry) > MAX_CACHED_WORDS:
+        if len(self._entry) > MAX_CACHED_WORDS["ranks" if self._ranks else "tokenizer"]:
             self._forget()
         new = [w for w in words if w not in self._entry]
         if new:
@@ -225,7 +226,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file(tokenizer_path))
-        for part in text_slices(batches, "text"):
+        # More text at a time holds more repeats.
+        for part in text_slices(batches, "text", 4 << 20):
             found = list(encode_decode(encoder, text_array(part.column("text"))))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([i.astype("<u4").tobytes() for i, _ in found], pa.binary()),

@@ -93,6 +93,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl(), id
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             slots, owners = text_features(text_array(part.column("text")), settings.bits)
+            # Every text has the bias, whatever words it holds.
+            slots = np.concatenate([slots, np.full(part.num_rows, BIAS, np.uint32)])
+            owners = np.concatenate([owners, np.arange(part.num_rows)])
             pairs = np.unique(owners.astype(np.uint64) << np.uint64(32) | slots)
             bounds = np.searchsorted(pairs, np.arange(part.num_rows + 1).astype(np.uint64) << np.uint64(32))
             slots = pairs.astype(np.uint32)
@@ -102,10 +105,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl(), id
                 names=["id", "label", "slots"])
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted(r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        bias = np.asarray([BIAS], np.uint32)
-        slots, weights = learn([(np.concatenate([bias, np.frombuffer(s, np.uint32)]), y) for _, y, s in rows],
-                               settings)
+        rows = [r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))]
+        rows.sort()  # The order in which rows arrive must not change the model.
+        slots, weights = learn([(np.frombuffer(s, np.uint32), y) for _, y, s in rows], settings)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(weights)],
                                          names=["slot", "weight"])
 
@@ -124,23 +126,20 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], setti
     shared = docs.sparkSession.sparkContext.broadcast(model)
     bits = settings.bits
 
-    @F.pandas_udf("double")
-    def score(texts):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         slots, weights = shared.value
         table = np.zeros(1 << bits, np.float32)
         table[slots] = weights
-        results = []
-        column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        for part in text_slices([column], "text"):
+        results = [np.zeros(0)]
+        for part in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
             found, owners = text_features(text_array(part.column("text")), bits)
             hit = np.flatnonzero(table[found])
             pairs = np.unique(owners[hit].astype(np.uint64) << np.uint64(32) | found[hit])
             total = np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=part.num_rows,
                                 weights=table[pairs.astype(np.uint32)])
             results.append(1 / (1 + np.exp(-np.clip(total + table[BIAS], -35, 35))))
-        import pandas as pd
-
-        return pd.Series(np.concatenate(results) if results else [], dtype=float)
+        return pa.array(np.concatenate(results))
 
     return docs.withColumn(score_col, score(F.col(text_col)))
 
