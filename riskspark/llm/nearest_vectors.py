@@ -4,10 +4,11 @@ Vectors are projected onto a few random directions and ordered along Hilbert
 curves, each through another projection and shift. Vectors that are near each
 other are near on some curve. A curve is cut into buckets of like size; a query
 is compared with the buckets around its own on every curve, and the best of all
-curves are merged. How many buckets that takes is measured: some queries are
-searched exhaustively, and the reach is set so that the wanted share of their
-true neighbours is covered. On vectors without any structure it is most of the
-table, on clustered ones little.
+curves are merged. How many curves and buckets that takes is measured: some
+queries are searched exhaustively, and of all settings that cover the wanted
+share of their true neighbours the one with the fewest buckets is taken. On
+clustered vectors that is a small part of the table, on vectors without any
+structure most of it, along a single curve.
 """
 
 from __future__ import annotations
@@ -99,12 +100,27 @@ def _pairs(found: tuple) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query", "node", "score"])
 
 
-def _reach(nodes: DataFrame, cuts: list[np.ndarray], count: int, recall: float) -> int:
-    """Buckets to look at on either side of a query's own, from an exhaustive search of a few queries."""
+def cheapest_search(apart: np.ndarray, buckets: int, recall: float) -> tuple[int, int]:
+    """How many curves to use, and how many buckets on either side of a query's own.
+
+    ``apart`` has a row per curve and a column per true neighbour: the buckets
+    between the neighbour and its query.
+    """
+    own = np.arange(buckets)
+    settings = []
+    for curves in range(1, len(apart) + 1):
+        reach = int(np.quantile(apart[:curves].min(axis=0), recall, method="higher"))
+        visited = np.minimum(own + reach, buckets - 1) - np.maximum(own - reach, 0) + 1
+        settings.append((curves * visited.sum(), curves, reach))
+    return min(settings)[1:]
+
+
+def _measured_search(nodes: DataFrame, cuts: list[np.ndarray], count: int, recall: float) -> tuple[int, int]:
+    """The cheapest search with the wanted recall, from an exhaustive search of a few queries."""
     keys = [f"key{c}" for c in range(CURVES)]
     trial = nodes.filter("asked").orderBy("node").limit(TRIAL_QUERIES).toPandas()
     if trial.empty:
-        return 0
+        return 1, 0
     queries, names = np.stack([np.frombuffer(v, np.float64) for v in trial["vector"]]), trial["node"].to_numpy()
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +133,9 @@ def _reach(nodes: DataFrame, cuts: list[np.ndarray], count: int, recall: float)
     best = (nodes.select("node", "vector").mapInArrow(search, "query long, node long, score double")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).join(nodes.select("node", *keys), "node"))
     true = best.select("query", *keys).toPandas().merge(trial[["node", *keys]], left_on="query", right_on="node", suffixes=("", "_own"))
-    apart = np.min([np.abs(np.searchsorted(c, true[k], "right") - np.searchsorted(c, true[f"{k}_own"], "right"))
-                    for k, c in zip(keys, cuts)], axis=0)
-    return int(np.quantile(apart, recall, method="higher"))
+    apart = np.stack([np.abs(np.searchsorted(c, true[k], "right") - np.searchsorted(c, true[f"{k}_own"], "right"))
+                      for k, c in zip(keys, cuts)])
+    return cheapest_search(apart, len(cuts[0]) + 1, recall)
 
 
 def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 20, recall: float = 0.95,
@@ -153,13 +169,13 @@ def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 20, recall:
     buckets = max(1, math.ceil(nodes.count() / BUCKET_ROWS))
     shares = np.linspace(0, 1, buckets + 1)[1:-1].tolist()
     cuts = [np.asarray(c, np.float64) for c in nodes.approxQuantile([f"key{c}" for c in range(CURVES)], shares, 0.1 / buckets)] if shares else [np.zeros(0)] * CURVES
-    reach = _reach(nodes, cuts, count, recall)
+    used, reach = _measured_search(nodes, cuts, count, recall)
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector in its bucket of every curve, and each query in the buckets within reach."""
         for batch in batches:
             wanted = np.flatnonzero(batch.column("asked").to_numpy(zero_copy_only=False))
-            for curve in range(CURVES if reach < buckets - 1 else 1):  # One curve will do if its whole length is searched.
+            for curve in range(used):
                 own = np.searchsorted(cuts[curve], batch.column(f"key{curve}").to_numpy(), "right")
                 for step in range(-reach, reach + 1):
                     at = wanted[(own[wanted] + step >= 0) & (own[wanted] + step < buckets)]

@@ -11,6 +11,15 @@ def test_hilbert_neighbours_touch():
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_search_is_as_small_as_the_recall_allows():
+    far, near = np.full(100, 9), np.full(100, 1)
+    mixed = np.where(np.arange(100) < 50, 0, 9)
+    assert nv.cheapest_search(np.stack([near, near]), 10, 0.95) == (1, 1)
+    # Each curve holds half of the neighbours: two short searches beat a long one.
+    assert nv.cheapest_search(np.stack([mixed, 9 - mixed]), 10, 0.95) == (2, 0)
+    assert nv.cheapest_search(np.stack([far, far]), 10, 0.95) == (1, 9)
+
+
 def test_recall_and_order_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nv, "BUCKET_ROWS", 200)
     random = np.random.default_rng(8)
