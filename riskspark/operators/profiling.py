@@ -93,6 +93,18 @@ def min_max_missing(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
 
 
+def shortest_double(text: Column) -> Column:
+    """The shortest text that reads back to the double in ``text``, which Java may print with digits to spare."""
+    rounded = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda digits: F.call_function(
+        "format_string", F.concat(F.lit("%."), digits.cast("string"), F.lit("E")), text.try_cast("double")))
+    first = F.get(F.filter(rounded, lambda t: t.try_cast("double") == text.try_cast("double")), F.lit(0))
+    # 2E+23 is written 2.0E23, as all other values are.
+    shorter = F.regexp_replace(F.regexp_replace(first, r"^(-?\d)E", "$1.0E"), r"E\+?(-?)0*(\d)", "E$1$2")
+    significant = lambda t: F.length(F.regexp_replace(F.regexp_replace(
+        F.substring_index(t, "E", 1), "[^0-9]", ""), "^0+|0+$", ""))
+    return F.when(significant(first) < significant(text), shorter).otherwise(text)
+
+
 def constant_columns(df: DataFrame) -> DataFrame:
     """Columns with at most one distinct non-missing value.
 
@@ -107,7 +119,9 @@ def constant_columns(df: DataFrame) -> DataFrame:
                     F.col(f"lo{i}").cast("string"), F.col(f"m{i}")])
                for i, c in enumerate(cols)]
     long = _unpivot_row(stats, entries, ["column", "is_constant", "value", "n_missing"])
-    return long.where("is_constant").select("column", "value", "n_missing")
+    floating = F.col("column").isin([f.name for f in df.schema.fields if is_floating(f.dataType)])
+    return long.where("is_constant").select(
+        "column", F.when(floating, shortest_double(F.col("value"))).otherwise(F.col("value")).alias("value"), "n_missing")
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:

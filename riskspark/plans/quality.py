@@ -54,22 +54,20 @@ def owner_conflicts(history: DataFrame, previous: DataFrame, name: str) -> DataF
     A matched row's loan occurs in ``previous``; it conflicts when its
     ``SK_ID_CURR`` is NULL or differs from every owner of that loan.
     """
-    per_pair = history.groupBy("SK_ID_PREV", "SK_ID_CURR").agg(F.count(F.lit(1)).alias("n"))
-    loans = previous.select("SK_ID_PREV").where(F.col("SK_ID_PREV").isNotNull()).distinct()
-    owners = (previous.select("SK_ID_PREV", "SK_ID_CURR")
-              .where(F.col("SK_ID_PREV").isNotNull() & F.col("SK_ID_CURR").isNotNull()).distinct())
-    matched = per_pair.join(loans, "SK_ID_PREV", "left_semi")
-    conflicts = matched.join(owners, ["SK_ID_PREV", "SK_ID_CURR"], "left_anti")
-    parts = [
-        per_pair.agg(F.sum("n").alias("v")).select(F.lit("rows").alias("m"), "v"),
-        matched.agg(F.sum("n").alias("v")).select(F.lit("matched_rows").alias("m"), "v"),
-        conflicts.agg(F.sum("n").alias("v")).select(F.lit("conflict_rows").alias("m"), "v"),
-        conflicts.agg(F.countDistinct("SK_ID_PREV").alias("v")).select(F.lit("conflict_loans").alias("m"), "v"),
-    ]
-    long = reduce(DataFrame.unionByName, parts)
-    wide = long.agg(*[F.coalesce(F.max(F.when(F.col("m") == m, F.col("v"))), F.lit(0)).cast("bigint").alias(m)
-                      for m in ["rows", "matched_rows", "conflict_rows", "conflict_loans"]])
-    return wide.select(F.lit(name).alias("table_name"), "*")
+    pair = ["SK_ID_PREV", "SK_ID_CURR"]
+    per_pair = history.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
+    owners = previous.select(*pair).dropna().distinct().withColumn("owned", F.lit(True))
+    # Joined on both keys, then summed per loan: a loan with very many customers fills no task.
+    per_loan = per_pair.join(owners, pair, "left").groupBy("SK_ID_PREV").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("owned").isNull(), F.col("n")).otherwise(0)).alias("conflicts"))
+    loans = previous.select("SK_ID_PREV").dropna().distinct().withColumn("known", F.lit(True))
+    marked = per_loan.join(loans, "SK_ID_PREV", "left").withColumn("known", F.col("known").isNotNull())
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return marked.agg(
+        total("n").alias("rows"), total(F.when(F.col("known"), F.col("n"))).alias("matched_rows"),
+        total(F.when(F.col("known"), F.col("conflicts"))).alias("conflict_rows"),
+        F.count_if(F.col("known") & (F.col("conflicts") > 0)).alias("conflict_loans"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def coverage(applicants: DataFrame, parent: DataFrame, family: str,

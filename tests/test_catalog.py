@@ -1,8 +1,11 @@
+import json
+from pathlib import Path
+
 import pytest
 
 from riskspark.sources.catalog import (
-    Catalog, MissingColumnsError, MissingStageError, MissingTableFileError, UnknownTableError, read_stage,
-    require_columns, write_stage,
+    Catalog, MissingColumnsError, MissingStageError, MissingTableFileError, UnknownTableError, read_json_report,
+    read_stage, require_columns, write_csv_report, write_json_report, write_stage,
 )
 
 
@@ -35,3 +38,18 @@ def test_projection_reaches_the_scan(spark, sf001):
     df = Catalog(spark, sf001).scan("bureau", ["SK_ID_CURR"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<SK_ID_CURR:bigint>" in plan
+
+
+def test_reports_are_one_plain_file(spark, tmp_path):
+    df = spark.createDataFrame([("a", 0.5), ("b", None)], "model string, score double").repartition(2)
+    path = write_csv_report(df, str(tmp_path), "scores")
+    (part,) = Path(path).glob("part-*")
+    header, *lines = part.read_text().splitlines()
+    assert header == "model,score" and sorted(lines) == ["a,0.5", "b,"]
+    path = write_json_report(df, str(tmp_path), "scores_json")
+    (part,) = Path(path).glob("part-*")
+    assert sorted((json.loads(line) for line in part.read_text().splitlines()), key=str) == [
+        {"model": "a", "score": 0.5}, {"model": "b"}]
+    assert sorted(read_json_report(spark, str(tmp_path), "scores_json", df.schema).collect()) == sorted(df.collect())
+    with pytest.raises(MissingStageError, match="absent"):
+        read_json_report(spark, str(tmp_path), "absent", df.schema)

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators import profiling as prof
-from riskspark.plans import jobs
+from riskspark.plans import jobs, quality
 
 
 def test_key_profile_and_duplicates_with_null_keys(spark):
@@ -120,3 +120,19 @@ def test_heavy_keys_with_few_distinct_keys(spark):
 def test_approximate_counts_see_empty_strings(spark):
     df = spark.createDataFrame([("", ""), ("", "a"), (None, "")], "one string, two string")
     assert {r["column"]: r["approx_distinct"] for r in prof.approx_distinct_counts(df).collect()} == {"one": 1, "two": 2}
+
+
+def test_constant_doubles_have_their_shortest_text(spark):
+    values = {"a": 2e23, "b": 0.1, "c": 100.0, "d": float("inf"), "e": -1.5e-7, "f": 0.0}
+    df = spark.createDataFrame([tuple(values.values())] * 2, ", ".join(f"{c} double" for c in values))
+    got = {r["column"]: r["value"] for r in prof.constant_columns(df).collect()}
+    assert got == {"a": "2.0E23", "b": "0.1", "c": "100.0", "d": "Infinity", "e": "-1.5E-7", "f": "0.0"}
+
+
+def test_owner_conflicts_by_hand(spark):
+    loans = spark.createDataFrame([(1, 10), (1, 10), (2, 20), (2, 21), (3, None), (None, 5)], "SK_ID_PREV long, SK_ID_CURR long")
+    rows = [(1, 10), (1, 10), (1, 11), (1, 12), (1, None), (2, 21), (3, 7), (4, 1), (None, 5)]
+    history = spark.createDataFrame(rows, "SK_ID_PREV long, SK_ID_CURR long")
+    # Loan 1 has three wrong rows and loan 3 has no owner; loan 4 and the missing key are unknown.
+    assert tuple(quality.owner_conflicts(history, loans, "t").first()) == ("t", 9, 7, 4, 2)
+    assert tuple(quality.owner_conflicts(history.limit(0), loans, "t").first()) == ("t", 0, 0, 0, 0)

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -49,3 +50,24 @@ def test_reloaded_published_model_scores_like_the_fitted_one(spark, sf0001, shor
     a = ml.boosted_scores(model, rows, ["__key"]).orderBy("__key").collect()
     b = ml.boosted_scores(reloaded, rows.repartition(3), ["__key"]).orderBy("__key").collect()
     assert a == b
+
+
+def test_inputs_follow_the_manifest(spark):
+    df = spark.createDataFrame([("7", 2, float("inf"))], "extra string, b int, a double")
+    row = df.select(*scoring.align_to_manifest(df, ["a", "absent", "b"]))
+    assert row.dtypes == [("a", "double"), ("absent", "double"), ("b", "double")]
+    assert tuple(row.first()) == (None, None, 2.0)
+
+
+def _auc(label: np.ndarray, score: np.ndarray) -> float:
+    good, bad = score[label == 0], score[label == 1]
+    return float(((bad[:, None] > good).mean() + (bad[:, None] == good).mean() / 2))
+
+
+def test_model_comparison_reports_the_areas_of_the_validation_scores(spark, sf0001, short_model):
+    report = {r["model"]: r["roc_auc_valid"] for r in training.model_comparison_report(spark, sf0001).collect()}
+    scores = training.validation_scores(spark, sf0001).toPandas()
+    labels = spark.read.parquet(f"{sf0001}/application.parquet").select("SK_ID_CURR", "TARGET").toPandas()
+    scores = scores.drop(columns="TARGET", errors="ignore").merge(labels, on="SK_ID_CURR")
+    areas = sorted(_auc(own["TARGET"].to_numpy(), own["probability_default"].to_numpy()) for _, own in scores.groupby("model"))
+    assert len(report) == 2 and sorted(report.values()) == pytest.approx(areas, abs=1e-9)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators import ranking
-from riskspark.operators.splitting import split_sizes, stratified_split
+from riskspark.operators.splitting import split_sizes, stratified_split, union_splits
 
 
 def test_split_sizes_reproduce_saved_sizes():
@@ -40,3 +40,9 @@ def test_tiny_splits(spark, n):
     df = spark.createDataFrame([(i, i % 2) for i in range(n)], "SK_ID_CURR long, TARGET int")
     out = stratified_split(df).collect()
     assert len(out) == n
+
+
+def test_union_of_splits_goes_by_name_and_keeps_repeats(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k long, v string")
+    b = spark.createDataFrame([("x", 1), ("y", 2)], "v string, k long")
+    assert sorted(tuple(r) for r in union_splits(a, b).collect()) == [(1, "x"), (1, "x"), (1, "x"), (2, "y")]
