@@ -24,6 +24,8 @@ PATTERNS = ((0,), (0, 1), (0, 2))
 # Inflected forms of a word share this many leading bytes, which are a feature of their own.
 STEM_BYTES = 4
 BIAS = 0
+# Features take up to 40 times the memory of their text.
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl(), id
     marked = texts.join(F.broadcast(chosen), "id").select("id", "label", "text")
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", SLICE_BYTES):
             slots, owners = text_features(text_array(part.column("text")), settings.bits)
             # Every text has the bias, whatever words it holds.
             slots = np.concatenate([slots, np.full(part.num_rows, BIAS, np.uint32)])
@@ -132,7 +134,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], setti
         table = np.zeros(1 << bits, np.float32)
         table[slots] = weights
         results = [np.zeros(0)]
-        for part in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        for part in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", SLICE_BYTES):
             found, owners = text_features(text_array(part.column("text")), bits)
             hit = np.flatnonzero(table[found])
             pairs = np.unique(owners[hit].astype(np.uint64) << np.uint64(32) | found[hit])
