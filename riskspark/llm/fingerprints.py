@@ -12,21 +12,23 @@ at each. Similar documents are found by bands of samples and confirmed on all.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.pandas.types import to_arrow_type
 
 from riskspark.llm.arrow_text import text_array, text_slices
+from riskspark.llm.storage import stored
 from riskspark.llm.word_hashes import mix
 
 SAMPLES = 128
 READ = 4  # characters behind each sampled position
 KINDS, PERIOD = 64, 4096
 FEW_LANES = 48
+BLOCK = 1500  # fingerprints of a band compared in one task, with as many others
 _random = np.random.default_rng(11)
 
 
@@ -130,29 +132,73 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return narrow.mapInArrow(run, f"id {kind}, fingerprint binary").withColumnRenamed("id", id_col)
 
 
-@F.pandas_udf(DoubleType())
-def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Likeness of two fingerprint columns."""
-    if not len(left):
-        return pd.Series([], dtype=float)
-    rows = [np.frombuffer(b"".join(side), np.uint8).reshape(len(left), SAMPLES) for side in (left, right)]
-    return pd.Series(likeness(*rows))
+def _linked_prints(kind: pa.DataType, least: float):
+    """Links between like fingerprints inside each (band, block, block), enough to connect all that are alike."""
+
+    def judge(ids: list, prints: list[bytes]) -> Iterator[tuple]:
+        rows = np.frombuffer(b"".join(prints), np.uint8).reshape(-1, SAMPLES)
+        agree = np.zeros((len(rows), len(rows)), np.uint8)
+        for sample in np.ascontiguousarray(rows.T):
+            agree += sample[:, None] == sample
+        # The likeness for each possible number of samples that agree.
+        scale = np.maximum(0, (np.arange(SAMPLES + 1) / SAMPLES * 256 - 1) / 255)
+        linked = (scale >= least)[agree]
+        unseen = np.ones(len(rows), bool)
+        for first in range(len(rows)):
+            waiting = [first] if unseen[first] else []
+            unseen[first] = False
+            while waiting:
+                at = waiting.pop()
+                found = np.flatnonzero(linked[at] & unseen)
+                unseen[found] = False
+                waiting += found.tolist()
+                yield from ((max(ids[at], ids[i]), min(ids[at], ids[i]), float(scale[agree[at, i]])) for i in found)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        done = []
+        for _, group in groupby(rows, key=lambda row: row[:3]):
+            done += judge(*zip(*(row[3:] for row in group)))
+            if len(done) > 5000:
+                yield _links_batch(done, kind)
+                done = []
+        if done:
+            yield _links_batch(done, kind)
+
+    return run
+
+
+def _links_batch(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (kind, kind, pa.float64()))],
+                                      names=["a", "b", "likeness"])
 
 
 def similar_documents(prints: DataFrame, least: float = 0.8, bands: int = 32, id_col: str = "doc_id") -> DataFrame:
     """Documents linked to an earlier one with a like fingerprint: ``a``, ``b`` (the earlier) and ``likeness``.
 
-    Each band samples four bytes of the fingerprint. Documents that agree on a
-    band are compared with the smallest id among them, not with each other, so
-    the links grow with the documents. Chains of links form the groups.
+    Documents with the same fingerprint are linked to the smallest id among
+    them, which stands for all. Each band samples four bytes of the fingerprint,
+    and all different fingerprints that agree on a band are compared with each
+    other, large bands block by block. Of the like pairs found there, as many
+    are returned as it takes to connect them all: chains of links form the
+    groups, and the links don't grow with the square of a group.
     """
-    rows = prints.select(prints[id_col].alias("id"), prints["fingerprint"].alias("print"))
+    rows = prints.select(prints[id_col].alias("id"), prints["fingerprint"].alias("print")).filter("id is not null")
+    different = stored(rows.groupBy("print").agg(F.min("id").alias("id")), "fingerprints")
+    copies = (rows.join(different.withColumnRenamed("id", "b"), "print").filter("id <> b")
+              .select(F.col("id").alias("a"), "b", F.lit(1.0).alias("likeness")))
     places = np.random.default_rng(13).permuted(np.tile(np.arange(SAMPLES), (bands, 1)), axis=1)[:, :4] + 1
     sampled = F.array(*(F.concat(F.lit(f"{n}:".encode()), *(F.substring("print", int(p), 1) for p in band))
                         for n, band in enumerate(places)))
-    keyed = rows.select("id", F.explode(sampled).alias("band"))
-    heads = keyed.groupBy("band").agg(F.min("id").alias("b"))
-    pairs = keyed.join(heads, "band").filter("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    both = (pairs.join(rows.select(F.col("id").alias("a"), F.col("print").alias("left")), "a")
-            .join(rows.select(F.col("id").alias("b"), F.col("print").alias("right")), "b"))
-    return both.select("a", "b", agreement(F.col("left"), F.col("right")).alias("likeness")).filter(F.col("likeness") >= least)
+    keyed = different.select("id", "print", F.explode(sampled).alias("band"))
+    sizes = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    placed = (keyed.join(sizes, "band").withColumn("blocks", blocks)
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    pairs = placed.select("band", "block", "id", "print", other).select(
+        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "print")
+    key, kind = ["band", "i", "j"], rows.schema["id"].dataType
+    links = (pairs.repartition(*key).sortWithinPartitions(*key, "id")
+             .mapInArrow(_linked_prints(to_arrow_type(kind), least), f"a {kind.simpleString()}, b {kind.simpleString()}, likeness double"))
+    return copies.union(links.filter("a <> b")).distinct()

@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riskspark.llm import chat, fingerprints, line_dedup, page_text, toxicity, url_filter
+from riskspark.llm.components import local_roots
 
 
 def test_turns_survive_formatting(spark):
@@ -97,6 +98,25 @@ def test_similar_documents_are_linked(spark):
     assert {(r.a, r.b) for r in found} == {(2, 1), (3, 1)}
 
 
+def test_groups_of_texts_with_recurring_sections_equal_brute_force(spark, monkeypatch):
+    # Made-up texts of ten sections with three variants each; the later ones come in pairs that differ in one section.
+    random = np.random.default_rng(8)
+    variants = [["".join(random.choice(list("abcdefgh "), 150)) for _ in range(3)] for _ in range(10)]
+    chosen = random.integers(0, 3, (600, 10))
+    pairs = np.repeat(random.integers(0, 3, (60, 10)), 2, axis=0)
+    pairs[1::2, 4] = (pairs[1::2, 4] + 1) % 3
+    texts = ["".join(variants[i][v] for i, v in enumerate(row)) for row in np.concatenate([chosen, pairs])]
+    prints = fingerprints.fingerprints(texts)
+    like = fingerprints.likeness(prints[:, None], prints[None])
+    expected = local_roots(*np.nonzero(like >= 0.8), len(texts))
+    table = spark.createDataFrame([(i, bytearray(p.tobytes())) for i, p in enumerate(prints)], "doc_id long, fingerprint binary")
+    for block in (fingerprints.BLOCK, 16):  # The small one compares the larger bands block by block.
+        monkeypatch.setattr(fingerprints, "BLOCK", block)
+        found = fingerprints.similar_documents(table).toPandas()
+        assert (found.a > found.b).all() and np.allclose(found.likeness, like[found.a, found.b])
+        assert (local_roots(found.a.to_numpy(), found.b.to_numpy(), len(texts)) == expected).all()
+
+
 # Made-up pages of one site: no element names the article, and the notice is the same everywhere.
 PAGE = """<html><head><title>t</title></head><body><div class="top-menu"><a href=/>Home {n}</a></div>
 <div>Read our terms before you go on.</div><div class=story><h2>Title {n}</h2><p>First&nbsp;part {n}<br>goes &lt;on&gt;<p>Second <b>par</b>t
