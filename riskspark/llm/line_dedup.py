@@ -40,10 +40,12 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, max_ratio:
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
-                     max_ratio: float = 0.1, min_pages: int = 5, max_share: float = 0.5,
+                     max_ratio: float = 0.065, min_pages: int = 5, max_share: float = 0.5,
                      dropped_col: str = "lines_dropped") -> DataFrame:
     """``docs`` without the boilerplate lines of each site, and how many lines went.
 
+    Notices that only a tenth of a site's pages carry go too, also where chance
+    makes it fewer; ordinary sentences recur on less than a twentieth.
     Lines are compared without surrounding blanks; blank lines stay. A page whose
     boilerplate makes up more than ``max_share`` of its characters is left as it
     is. Null texts stay null with 0 lines dropped; rows with a null site form a

@@ -33,6 +33,15 @@ def test_repeated_lines_of_a_site_go(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_notice_goes_from_all_sites_though_its_share_varies(spark):
+    # Made-up pages: a notice on 8.5 to 13 % of each site's pages, an ordinary sentence on 2 to 4.5 %.
+    rows = [(f"site{site}", f"story {site} {i}" + "\nnotice" * (i < 17 + site) + "\nas they say" * (i >= 196 - site // 2))
+            for site in range(10) for i in range(200)]
+    clean = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "source string, text string"))
+    left = clean.agg(F.sum(F.col("text").contains("notice").cast("int")), F.sum(F.col("text").contains("as they say").cast("int"))).first()
+    assert tuple(left) == (0, sum("as they say" in text for _, text in rows))
+
+
 def test_url_parts_and_rules(spark):
     # Made-up urls.
     urls = ["HTTP://WWW.Example.COM/en/1?q#f", "http://example.com/en/", "x://notexample.com/en/", "http://a.net", "http://a.net/es/?x",
