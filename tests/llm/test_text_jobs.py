@@ -42,6 +42,20 @@ def test_notice_goes_from_all_sites_though_its_share_varies(spark):
     assert tuple(left) == (0, sum("as they say" in text for _, text in rows))
 
 
+def test_long_menus_go_from_short_pages_and_near_copies_stay_whole(spark):
+    # Made-up pages: one site's menu is longer than its stories, the other holds a text in 30 versions and pages of its own.
+    menu = "home and news from all over the world\nweather for today and the coming week\nsports results of every league\n"
+    rows = [(i, "a", f"{menu}story {i} is short") for i in range(20)]
+    text = [[f"word{line}{n}" for n in range(12)] for line in range(5)]
+    for i in range(30):
+        copy = [list(line) for line in text]
+        copy[i % 5][1 + i % 10] = f"changed{i}"
+        rows.append((100 + i, "b", "\n".join(map(" ".join, copy))))
+    rows += [(200 + i, "b", f"own line {i}") for i in range(30)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert found == {i: f"story {i} is short" if site == "a" else text for i, site, text in rows}
+
+
 def test_url_parts_and_rules(spark):
     # Made-up urls.
     urls = ["HTTP://WWW.Example.COM/en/1?q#f", "http://example.com/en/", "x://notexample.com/en/", "http://a.net", "http://a.net/es/?x",
