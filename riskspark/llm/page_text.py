@@ -6,6 +6,8 @@ that of one page of its host by simple tree matching. A node that says the same
 on all of the host's different pages belongs to the template; a node whose text
 varies is a slot. The article is made of the slots, less those that their
 element, class or density of links marks as menus, adverts, comments and the like.
+Where an article element names the article, its text counts as it is, also what
+all pages share.
 """
 
 from __future__ import annotations
@@ -223,10 +225,12 @@ def article_blocks(page: Page, nodes: list[int], template: frozenset[int]) -> li
     articles = [False]
     for label, parent in zip(page.labels[1:], page.parents[1:]):
         articles.append(articles[parent] or label.partition(" ")[0] == "article")
-    slots = [(e, t, links) for e, t, links in page.blocks if not aside[e] and nodes[e] not in template]
-    for region in (articles, inside):
-        if any(region[e] for e, _, _ in slots):
-            return [t for e, t, _ in slots if region[e]]
+    own = [(e, t, links) for e, t, links in page.blocks if not aside[e]]
+    if any(articles[e] for e, _, _ in own):
+        return [t for e, t, _ in own if articles[e]]
+    slots = [(e, t, links) for e, t, links in own if nodes[e] not in template]
+    if any(inside[e] for e, _, _ in slots):
+        return [t for e, t, _ in slots if inside[e]]
     # Without an element that names the article, blocks that are mostly links are menus.
     return [t for _, t, links in slots if links < 0.5]
 
