@@ -24,9 +24,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
-    kept = near_duplicates.near_duplicate_classes(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(stored(kept, "kept"), "doc_id", "left_semi")
+    """One document of each class of near duplicates: the one with the smallest id.
+
+    Rows count as documents of their own, also those that repeat an id or have
+    none. A document without an id is kept only if no other of its class has one.
+    """
+    row = "_".join(["row", *docs.columns])
+    # Written once, so that both reads below see the same numbers.
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicates.near_duplicate_classes(rows, id_col=row).select(row, "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row)
+    kept = rows.select("doc_id", row).join(classes, row).groupBy("class_id").agg(first).select(row)
+    return rows.join(stored(kept, "kept"), row, "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
