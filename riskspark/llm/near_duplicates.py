@@ -28,8 +28,7 @@ from riskspark.llm.word_hashes import mix, ngram_hashes, word_hashes
 TREES, DEPTH = 16, 8
 NEIGHBOURS = 32
 BLOCK = 1500
-# Signatures of a pair at the threshold agree less than this once in about 100,000 pairs.
-SIGNATURE_SLACK = 0.15
+COMPARED = TREES * DEPTH // 2  # MinHashes, every second one, that neighbours are compared by
 _SCALE = np.random.default_rng(5).integers(0, 1 << 32, (2, TREES * DEPTH), dtype=np.uint64).astype(np.uint32)
 
 
@@ -70,6 +69,19 @@ def least_prefix(similarity: float, recall: float) -> int:
     return max(fits, default=1)
 
 
+def least_agreement(similarity: float, recall: float) -> float:
+    """Share of the compared MinHashes in which pairs of this similarity agree.
+
+    Fewer agree in at most a hundredth of the pairs that ``recall`` allows to miss.
+    """
+    below = 0.0
+    for agree in range(COMPARED + 1):
+        below += math.comb(COMPARED, agree) * similarity ** agree * (1 - similarity) ** (COMPARED - agree)
+        if below > (1 - recall) / 100:
+            return agree / COMPARED
+    return 1.0
+
+
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
         shingles, starts = shingle_sets(text_array(part.column("text")))
@@ -221,7 +233,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     paths = (sketches.filter("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
              .mapInArrow(_tree_paths, "tree int, high long, low long, node long, short binary"))
     ordered = paths.repartitionByRange("tree", "high", "low", "node").sortWithinPartitions("tree", "high", "low", "node")
-    near = _neighbour_edges(least_prefix(similarity, recall), similarity - SIGNATURE_SLACK)
+    near = _neighbour_edges(least_prefix(similarity, recall), least_agreement(similarity, recall))
     candidates = connected_components(ordered.mapInArrow(near, "a long, b long"))
 
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -46,6 +46,14 @@ def test_prefix_reaches_the_recall():
     assert nd.least_prefix(0.8, 0.9) > 4 > nd.least_prefix(0.5, 0.9)
 
 
+def test_compared_signatures_hardly_lose_a_pair():
+    random = np.random.default_rng(6)
+    for similarity in (0.8, 0.6):
+        agree = random.binomial(nd.COMPARED, similarity, 1_000_000) / nd.COMPARED
+        assert (agree < nd.least_agreement(similarity, 0.999)).mean() < 0.0001
+    assert nd.least_agreement(0.8, 0.999) > 0.5
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(5, 5), (200, 201), (201, 200)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
