@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskspark.llm import bpe, line_dedup, near_duplicates, nearest_vectors, packing, page_text, toxicity
+from riskspark.llm import (
+    bpe, line_dedup, near_duplicates, nearest_vectors, packing, page_text, phrases, ranked_search, secret_scan, toxicity,
+)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +71,34 @@ def nearest_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = table(spark, data_root, "embeddings")
     return nearest_vectors.nearest_vectors(vectors, vectors.vec_id % 20 == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    found = phrases.collocations(table(spark, data_root, "documents"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    return found.withColumn("rank", place).filter("rank <= 2000").select(
+        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_search(spark: SparkSession, data_root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.rank_documents(table(spark, data_root, "documents"), table(spark, data_root, "benchmark"))
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, data_root: str) -> DataFrame:
+    """Credentials of each document: their number by kind, and where they are.
+
+    ``live`` counts those that only one source holds.
+    """
+    scanned = secret_scan.scan_secrets(table(spark, data_root, "documents"))
+    count = lambda test: F.size(F.filter("secrets", test)).cast("long")
+    kinds = [count(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    base = F.filter("secrets", lambda s: s["kind"] != "token")
+    return scanned.select("doc_id", *kinds, F.sha2(_span_list(base), 256).alias("base_sha256"),
+                          _span_list(F.col("secrets")).alias("spans"), count(lambda s: s["live"]).alias("live"))
