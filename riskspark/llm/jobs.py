@@ -98,7 +98,7 @@ def secret_spans(spark: SparkSession, data_root: str) -> DataFrame:
     """
     scanned = secret_scan.scan_secrets(table(spark, data_root, "documents"))
     count = lambda test: F.size(F.filter("secrets", test)).cast("long")
-    kinds = [count(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    of_kind = lambda kind: count(lambda s: s["kind"] == kind).alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s["kind"] != "token")
-    return scanned.select("doc_id", *kinds, F.sha2(_span_list(base), 256).alias("base_sha256"),
+    return scanned.select("doc_id", *map(of_kind, ("assign", "access", "hex")), F.sha2(_span_list(base), 256).alias("base_sha256"),
                           _span_list(F.col("secrets")).alias("spans"), count(lambda s: s["live"]).alias("live"))
