@@ -9,13 +9,16 @@ phrase that starts in it whole; each phrase is counted only where it starts.
 Counting goes from single words to longer phrases. A phrase can be frequent only
 if both phrases one word shorter in it are, so most long ones are never counted.
 What is frequent travels to the tasks as a bit table of fixed size: it may let a
-rare phrase through but never stops a frequent one, and the last count, by
-text, is exact.
+rare phrase through but never stops a frequent one. Phrases are counted by 64-bit
+hashes; their words are read at the end, for frequent ones only, from the chunks
+of one group in which each was seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ SPACE, BREAK = 0x20, 0x0A
 # One chunk in so many words, on average.
 CHUNK_WORDS = 32
 FILTER_BITS = 26
+# Chunks form so many groups; a byte names one.
+GROUPS = 256
 # Counts that a task gathers before it passes them on.
 GATHERED = 1 << 21
 
@@ -92,7 +97,7 @@ def _bit_table(hashes: DataFrame) -> np.ndarray:
 
 
 def _phrases(batch: pa.RecordBatch, tables: list[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For phrases of 1 to ``size`` words: hashes, weights, chunks, starts and ends.
+    """For phrases of 1 to ``size`` words: hashes, chunks, starts and ends.
 
     A phrase is left out if one a word shorter in it is missing from the tables.
     """
@@ -101,10 +106,10 @@ def _phrases(batch: pa.RecordBatch, tables: list[np.ndarray], size: int) -> Iter
     chunk = np.repeat(np.arange(batch.num_rows), np.diff(first))
     piece = np.cumsum(data == BREAK)[starts] + chunk
     own = np.arange(len(starts)) - first[chunk] < batch.column("own").to_numpy()[chunk]
-    weights = batch.column("times").to_numpy()[chunk]
     names = batch.column("lang").dictionary_encode()
     name, edges = flat_bytes(names.dictionary)
-    languages = hash_words(name, edges[:-1], edges[1:])[names.indices.to_numpy()][chunk]
+    # Scrambled once more, as a word may be spelled like a language.
+    languages = scramble(hash_words(name, edges[:-1], edges[1:]))[names.indices.to_numpy()][chunk]
     words = hash_words(data, starts, ends)
     hashes = scramble(words ^ languages)
     possible = np.ones(len(words), bool)
@@ -114,67 +119,52 @@ def _phrases(batch: pa.RecordBatch, tables: list[np.ndarray], size: int) -> Iter
             possible = known[:-1] & known[1:] & (piece[n - 1:] == piece[:len(piece) - n + 1])
             hashes = scramble(hashes[:-1] ^ (words[n - 1:] + np.uint64(n)))
         counted = np.flatnonzero(possible & own[:len(possible)])
-        yield hashes[counted], weights[counted], chunk[counted], starts[counted], ends[counted + n - 1]
+        yield hashes[counted], chunk[counted], starts[counted], ends[counted + n - 1]
         if len(possible) < 2:
             return
 
 
 def _count(tables: list[Broadcast]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``hash`` and ``count`` of the phrases one word longer than the last table's."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, size = [t.value for t in tables], len(tables) + 1
-        gathered: list[tuple] = []
+    """``hash`` and ``count`` of the phrases one word longer than the last table's, and a `` that holds each."""
+    def merged(counts: list[tuple]) -> tuple[np.ndarray, ...]:
+        hashes, groups, times = (np.concatenate(column) for column in zip(*counts))
+        hashes, at, times = totals(hashes, times)
+        return hashes, groups[at], times
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            hashes, _, counts = totals(*(np.concatenate(c) for c in zip(*gathered)))
-            return hashes, counts
-
-        def batch_of(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "count"])
+    def batch_of(hashes: np.ndarray, groups: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(groups), pa.array(times)], ["hash", "group", "count"])
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, size = [t.value for t in tables], len(tables) + 1
+        counts: list[tuple] = []
         for batch in text_slices(batches, "chunk"):
-            found = list(_phrases(batch, known, size))
-            if len(found) == size:
-                gathered.append(found[-1][:2])
-            if sum(len(h) for h, _ in gathered) > GATHERED:
-                gathered = [merged()]
-                if len(gathered[0][0]) > GATHERED // 2:
-                    yield batch_of(*gathered.pop())
-        if gathered:
-            yield batch_of(*merged())
+            groups, times = batch.column("group").to_numpy(), batch.column("times").to_numpy()
+            counts += [(hashes, groups[chunk], times[chunk]) for hashes, chunk, *_ in islice(_phrases(batch, known, size), size - 1, None)]
+            if sum(len(c[0]) for c in counts) > GATHERED:
+                counts = [merged(counts)]
+                if len(counts[0][0]) > GATHERED // 2:
+                    yield batch_of(*counts.pop())
+        if counts:
+            yield batch_of(*merged(counts))
     return count
 
 
-def _spell(tables: list[Broadcast]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``lang``, ``phrase``, ``words`` and ``count`` of all phrases that the tables hold."""
+def _spell(tables: list[Broadcast], chosen: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``hash``, ``lang``, ``phrase`` and ``words`` of frequent phrases, each read from its chosen group of chunks."""
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [t.value for t in tables]
-        gathered: list[tuple] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-            hashes, at, counts = totals(*(np.concatenate(c) for c in list(zip(*gathered))[:2]))
-            spelled = pa.Table.from_batches([g[2] for g in gathered]).take(pa.array(at)).combine_chunks()
-            return hashes, counts, spelled.to_batches()[0] if len(at) else gathered[0][2]
-
-        def batch_of(_: np.ndarray, counts: np.ndarray, spelled: pa.RecordBatch) -> pa.RecordBatch:
-            return spelled.append_column("count", pa.array(counts))
-
         for batch in text_slices(batches, "chunk"):
             data, _ = flat_bytes(text_array(batch.column("chunk")))
-            for n, (hashes, weights, chunk, starts, ends) in enumerate(_phrases(batch, known, len(known)), 1):
-                kept = _has(known[n - 1], hashes)
-                hashes, at, counts = totals(hashes[kept], weights[kept])
-                chunk, starts, sizes = chunk[kept][at], starts[kept][at], (ends - starts)[kept][at]
-                phrases = strings_between(gather_runs(data, starts, sizes), np.append(0, np.cumsum(sizes)))
-                gathered.append((hashes, counts, pa.RecordBatch.from_arrays(
-                    [batch.column("lang").take(pa.array(chunk)), phrases, pa.array(np.full(len(at), n, np.int32))],
-                    ["lang", "phrase", "words"])))
-            if sum(len(g[0]) for g in gathered) > GATHERED:
-                gathered = [merged()]
-                if len(gathered[0][0]) > GATHERED // 2:
-                    yield batch_of(*gathered.pop())
-        if gathered:
-            yield batch_of(*merged())
+            groups = batch.column("group").to_numpy().astype(np.uint64) << np.uint64(56)
+            for n, (hashes, chunk, starts, ends) in enumerate(_phrases(batch, known, len(known) + 1), 1):
+                wanted = np.flatnonzero(_has(chosen.value, hashes ^ groups[chunk]))
+                found, at = np.unique(hashes[wanted], return_index=True)
+                at = wanted[at]
+                sizes = ends[at] - starts[at]
+                phrases = strings_between(gather_runs(data, starts[at], sizes), np.append(0, np.cumsum(sizes)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), batch.column("lang").take(pa.array(chunk[at])), phrases,
+                     pa.array(np.full(len(at), n, np.int32))], ["hash", "lang", "phrase", "words"])
     return spell
 
 
@@ -188,13 +178,19 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100,
     texts = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.col(f"`{text_col}`").alias("text"))
     chunks = texts.mapInArrow(_chunks(max_words), "lang string, chunk string, own int")
-    chunks = stored(chunks.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times")), "phrase-chunks")
-    tables: list[Broadcast] = []
+    chunks = chunks.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times"))
+    chunks = stored(chunks.withColumn("group", F.pmod(F.xxhash64("chunk"), F.lit(GROUPS)).cast("short")), "phrase-chunks")
+    share = docs.sparkSession.sparkContext.broadcast
+    counts, tables = [], []
     for _ in range(max_words):
-        counts = chunks.mapInArrow(_count(tables), "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-        tables.append(docs.sparkSession.sparkContext.broadcast(_bit_table(counts.filter(F.col("count") >= min_count))))
-    spelled = chunks.mapInArrow(_spell(tables), "lang string, phrase string, words int, count long")
-    frequent = spelled.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
+        counted = chunks.mapInArrow(_count(tables), "hash long, group short, count long")
+        counted = counted.groupBy("hash").agg(F.sum("count").alias("count"), F.min("group").alias("group"))
+        counts.append(stored(counted.filter(F.col("count") >= min_count), "phrase-counts"))
+        tables.append(share(_bit_table(counts[-1])))
+    counts = reduce(DataFrame.union, counts)
+    chosen = share(_bit_table(counts.select(F.expr("hash ^ shiftleft(cast(group as long), 56)").alias("hash"))))
+    spelled = chunks.mapInArrow(_spell(tables[:-1], chosen), "hash long, lang string, phrase string, words int").distinct()
+    frequent = spelled.join(counts, "hash").select("lang", "phrase", "words", "count")
     sizes = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("total"))
     return stored(frequent, "frequent-phrases"), stored(sizes, "language-sizes")
 

@@ -27,9 +27,9 @@ def brute_force(rows, max_words, min_count):
 
 
 def test_scores_equal_brute_force(spark):
-    # Made-up words; passages repeat across texts, within one text and over chunk borders.
+    # Made-up words, two of them spelled like a language; passages repeat across texts, within one text and over chunk borders.
     draw = random.Random(3)
-    words = ["a", "b", "New", "york", "É", "über", "x\x00y", "w" * 70, "w" * 69 + "v", "12345678", "123456789"]
+    words = ["en", "de", "New", "york", "É", "über", "x\x00y", "w" * 70, "w" * 69 + "v", "12345678", "123456789"]
     passage = " ".join(draw.choices(words, k=90))
     rows = []
     for i in range(120):
