@@ -2,19 +2,16 @@
 
 Exact AUC groups rows by distinct score into positive and negative
 counts, then needs, for every score, the number of negatives scored
-strictly lower. Scores are cut into quantile ranges; per-range totals are
-prefix-summed on a table of at most a few thousand rows and broadcast
-back, and a running sum inside each range finishes the job. No step sorts
-the whole table on one task.
+strictly lower. These come from totals of score ranges and running sums
+inside each range, so no step sorts the whole table on one task.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranking import MAX_BUCKETS, ROWS_PER_BUCKET
+from .ranking import ROWS_PER_BUCKET, with_totals_before
 
 
 class SingleClassError(ValueError):
@@ -44,24 +41,8 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
                            F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")).first()
         n_pos, n_neg = int(stats["n_pos"] or 0), int(stats["n_neg"] or 0)
         _check_two_classes(n_pos, n_neg)
-        n_buckets = int(max(1, min(MAX_BUCKETS, -(-stats["n_scores"] // ROWS_PER_BUCKET))))
-        if n_buckets == 1:
-            tagged = counts.withColumn("__b", F.lit(0.0))
-        else:
-            probs = [i / n_buckets for i in range(1, n_buckets)]
-            bounds = counts.agg(F.percentile_approx("score", probs, 10 * n_buckets)).first()[0]
-            splits = [float("-inf"), *sorted(set(float(b) for b in bounds)), float("inf")]
-            # Binary search of each score among the quantile boundaries.
-            tagged = Bucketizer(splits=splits, inputCol="score", outputCol="__b",
-                                handleInvalid="keep").transform(counts)
-        per_bucket = tagged.groupBy("__b").agg(F.sum("neg").alias("__neg"))
-        offsets = per_bucket.select(
-            "__b", (F.sum("__neg").over(Window.orderBy("__b")) - F.col("__neg")).alias("__before"))
-        w = (Window.partitionBy("__b").orderBy("score")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        below = (tagged.join(F.broadcast(offsets), "__b")
-                 .withColumn("neg_below", F.col("__before") + F.sum("neg").over(w) - F.col("neg")))
-        wins = below.agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("w")).first()["w"]
+        below = with_totals_before(counts, [], "score", ["neg"], stats["n_scores"], ROWS_PER_BUCKET)
+        wins = below.agg(F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("w")).first()["w"]
     finally:
         counts.unpersist()
     auc = float(wins) / (n_pos * n_neg)
@@ -148,3 +129,26 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
         row("weighted avg", wavg("precision_0", "precision_1"), wavg("recall_0", "recall_1"),
             F.col("weighted_f1"), n))
     return m.select(F.inline(rows))
+
+
+def cheapest_threshold(df: DataFrame, label: str, score: str, cost_0: float = 1.0, cost_1: float = 5.0) -> float:
+    """The threshold from 0 to 1 at which flagging rows with that score or more costs least.
+
+    A flagged row of label 0 costs ``cost_0``, an unflagged one of label 1
+    ``cost_1``. Only scores that occur, and 1 to flag none, can be best. Of equal
+    costs the highest threshold is taken. Scores are probabilities; without rows
+    the threshold is 1.
+    """
+    counts = score_label_counts(df, label, score).persist()
+    try:
+        stats = counts.agg(F.count(F.lit(1)).alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+                           F.max("score").alias("top")).first()
+        if not stats["n"]:
+            return 1.0
+        curve = with_totals_before(counts, [], "score", ["pos", "neg"], stats["n"], ROWS_PER_BUCKET)
+        cost = cost_0 * (stats["neg"] - F.col("neg_before")) + cost_1 * F.col("pos_before")
+        least = curve.agg(F.min(F.struct(cost.alias("cost"), (-F.col("score")).alias("t"))).alias("m")).first()["m"]
+    finally:
+        counts.unpersist()
+    none_flagged = stats["top"] < 1.0 and cost_1 * stats["pos"] <= least["cost"]
+    return 1.0 if none_flagged else -least["t"]

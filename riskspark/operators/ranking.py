@@ -47,3 +47,26 @@ def ranked_within(df: DataFrame, group_cols: list[str], bucket: Column, order: l
     inner = Window.partitionBy(*group_cols, "__bucket").orderBy(*order)
     return joined.withColumn(rank_col, F.col("__offset") + F.row_number().over(inner) - 1).drop(
         "__bucket", "__offset")
+
+
+def with_totals_before(df: DataFrame, groups: list[str], order: str, sums: list[str], n_rows: int,
+                       rows_per_range: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``<name>_before`` for each of ``sums``: its total over the rows of the group that sort before.
+
+    ``df`` has about ``n_rows`` rows, and no two of a group are equal in ``order``.
+    """
+    n_ranges = int(max(1, min(MAX_BUCKETS, -(-n_rows // rows_per_range))))
+    if n_ranges == 1:
+        placed = df.withColumn("__range", F.lit(0))
+    else:
+        # Written out, as borders drawn once more could differ.
+        placed = (df.repartitionByRange(n_ranges, *groups, order)
+                  .withColumn("__range", F.spark_partition_id()).checkpoint())
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = before(Window.partitionBy(*groups).orderBy("__range"))
+    # At most one row per range and one per group.
+    offsets = (placed.groupBy(*groups, "__range").agg(*[F.sum(c).alias(c) for c in sums])
+               .select(*groups, "__range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__{c}") for c in sums]))
+    inside = before(Window.partitionBy(*groups, "__range").orderBy(order))
+    return placed.join(F.broadcast(offsets), [*groups, "__range"]).select(
+        *df.columns, *[(F.col(f"__{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before") for c in sums])
