@@ -7,4 +7,4 @@ applicants in batches or from a stream. Everything runs as Spark
 DataFrame, MLlib and Structured Streaming jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

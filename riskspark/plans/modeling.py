@@ -17,7 +17,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -32,6 +32,7 @@ from ..sources.catalog import is_missing_path
 LOGISTIC = "logistic_regression_baseline"
 BOOSTED = "hist_gradient_boosting_numeric_only"
 KEY, LABEL = "SK_ID_CURR", "TARGET"
+ROWS_PER_PARTITION = 50_000
 
 
 def model_inputs(model: DataFrame) -> tuple[list[str], list[str]]:
@@ -122,12 +123,13 @@ class BoostedSettings:
 
 
 def missing_aware_encoder(train: DataFrame, inputs: list[str]) -> tuple[SQLTransformer, list[str]]:
-    """Encode numeric inputs so trees can route missing values either way.
+    """Encode numeric inputs so trees can route missing values either way; returns the encoded columns too.
 
     Infinities and NaN count as missing. A column with gaps in training
     becomes two features, missing coded below its minimum and above its
     maximum; a column without gaps keeps one feature, and a gap first seen
-    at scoring time takes the training median.
+    at scoring time takes the training median. A column's name ends in the
+    position of its input.
     """
     aggs = []
     for i, c in enumerate(inputs):
@@ -141,16 +143,15 @@ def missing_aware_encoder(train: DataFrame, inputs: list[str]) -> tuple[SQLTrans
                  f"THEN NULL ELSE CAST(`{c}` AS DOUBLE) END")
         lo, hi, gaps, med = row[f"lo{i}"], row[f"hi{i}"], row[f"m{i}"], row[f"md{i}"]
         if lo is None:
-            exprs.append(f"0.0 AS `__x{len(names)}`")
-            names.append(c)
+            encoded = ["0.0D"]
         elif gaps:
-            exprs.append(f"coalesce({clean}, {float(lo) - 1.0 - abs(float(lo))!r}D) AS `__x{len(names)}`")
-            names.append(f"{c}__missing_low")
-            exprs.append(f"coalesce({clean}, {float(hi) + 1.0 + abs(float(hi))!r}D) AS `__x{len(names)}`")
-            names.append(f"{c}__missing_high")
+            outside = float(lo) - 1.0 - abs(float(lo)), float(hi) + 1.0 + abs(float(hi))
+            encoded = [f"coalesce({clean}, {value!r}D)" for value in outside]
         else:
-            exprs.append(f"coalesce({clean}, {float(med)!r}D) AS `__x{len(names)}`")
-            names.append(c)
+            encoded = [f"coalesce({clean}, {float(med)!r}D)"]
+        for expr in encoded:
+            names.append(f"__x{len(names)}_{i}")
+            exprs.append(f"{expr} AS `{names[-1]}`")
     statement = "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
     return SQLTransformer(statement=statement), names
 
@@ -161,36 +162,63 @@ def validation_flag(settings: BoostedSettings) -> F.Column:
     return u < int(settings.validation_share * 1000)
 
 
-def train_boosted(train: DataFrame, inputs: list[str], settings: BoostedSettings = BoostedSettings(),
-                  n_train: int | None = None) -> PipelineModel:
-    """Fit encoder, assembler and MLlib GBT as one saveable ``PipelineModel``."""
+def encoded_inputs(model: PipelineModel) -> list[int]:
+    """Position of the input that each feature of a fitted model encodes."""
+    return [int(name.rpartition("_")[2]) for name in model.stages[1].getInputCols()]
+
+
+@dataclass
+class BoostingTable:
+    """Training rows encoded and cached once, for any number of fits."""
+
+    encoder: SQLTransformer
+    assembler: VectorAssembler
+    rows: DataFrame
+    n_rows: int
+
+
+def boosting_table(train: DataFrame, inputs: list[str], settings: BoostedSettings = BoostedSettings(),
+                   n_train: int | None = None) -> BoostingTable:
     encoder, names = missing_aware_encoder(train, inputs)
-    assembler = VectorAssembler(inputCols=[f"__x{i}" for i in range(len(names))], outputCol="features")
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
     n_train = train.count() if n_train is None else n_train
     data = (train.withColumn("__y", F.col(LABEL).cast("double"))
             .withColumn("__w", F.when(F.col(LABEL) == 1, F.lit(settings.positive_weight)).otherwise(F.lit(1.0))))
+    # Starting tasks costs more than their work below so many rows; a single
+    # partition also adds up in the same order each time.
+    data = data.repartition(max(1, -(-n_train // ROWS_PER_PARTITION)), KEY)
+    rows = assembler.transform(encoder.transform(data)).select(KEY, "features", "__y", "__w")
+    return BoostingTable(encoder, assembler, rows.persist(), n_train)
+
+
+def fit_boosted(table: BoostingTable, settings: BoostedSettings = BoostedSettings()) -> PipelineModel:
+    """Fit MLlib GBT to a prepared table; the model takes rows of the inputs."""
     gbt = GBTClassifier(featuresCol="features", labelCol="__y", weightCol="__w",
                         maxDepth=settings.max_depth, maxIter=settings.max_iter, stepSize=settings.step_size,
                         minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
                         seed=settings.seed, featureSubsetStrategy="all", subsamplingRate=1.0,
                         cacheNodeIds=False, checkpointInterval=10)
-    # Every core takes part, and partitions stay below about 200,000 rows.
-    target_parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-n_train // 200_000))
-    data = data.repartition(target_parts, KEY).persist()
-    try:
-        if n_train <= settings.early_stop_above:
-            return Pipeline(stages=[encoder, assembler, gbt]).fit(data)
+    if table.n_rows <= settings.early_stop_above:
+        fitted = gbt.fit(table.rows)
+    else:
         held_out = validation_flag(settings)
-        fitting = data.where(~held_out)
-        fitted = Pipeline(stages=[encoder, assembler, gbt]).fit(fitting)
-        prepared = fitted.stages[1].transform(fitted.stages[0].transform(data.where(held_out)))
-        rounds = rounds_to_keep(fitted.stages[2].evaluateEachIteration(prepared), settings.patience)
+        fitting = table.rows.where(~held_out)
+        fitted = gbt.fit(fitting)
+        rounds = rounds_to_keep(fitted.evaluateEachIteration(table.rows.where(held_out)), settings.patience)
         if rounds < settings.max_iter:
             # The same rows and seed give the same trees, only fewer of them.
-            fitted = Pipeline(stages=[encoder, assembler, gbt.setMaxIter(rounds)]).fit(fitting)
-        return fitted
+            fitted = gbt.setMaxIter(rounds).fit(fitting)
+    return PipelineModel([table.encoder, table.assembler, fitted])
+
+
+def train_boosted(train: DataFrame, inputs: list[str], settings: BoostedSettings = BoostedSettings(),
+                  n_train: int | None = None) -> PipelineModel:
+    """Fit encoder, assembler and MLlib GBT as one saveable ``PipelineModel``."""
+    table = boosting_table(train, inputs, settings, n_train)
+    try:
+        return fit_boosted(table, settings)
     finally:
-        data.unpersist()
+        table.rows.unpersist()
 
 
 def rounds_to_keep(losses: list[float], patience: int) -> int:
@@ -212,17 +240,19 @@ def boosted_scores(model: PipelineModel, df: DataFrame, keep: list[str]) -> Data
 
 
 def fit_or_load_boosted(train: DataFrame, inputs: list[str], store: str,
-                        settings: BoostedSettings = BoostedSettings(), refit: bool = False) -> PipelineModel:
+                        settings: BoostedSettings = BoostedSettings(), refit: bool = False,
+                        table: BoostingTable | None = None) -> PipelineModel:
     """Reload a boosted model fitted on the same rows and settings, or fit and store it.
 
-    With ``refit`` the model is always fitted.
+    With ``refit`` the model is always fitted. ``table`` is the prepared table of
+    the same rows, if there is one already.
     """
     rows = train.select(*unique_columns(KEY, LABEL, *inputs))
     tag = fingerprint(rows, {"inputs": inputs, **settings.as_dict()})
     path = f"{store.rstrip('/')}/boosted-{tag}"
     if not refit and completion_key(train.sparkSession, path) == tag:
         return PipelineModel.load(f"{path}/model")
-    model = train_boosted(rows, inputs, settings)
+    model = fit_boosted(table, settings) if table else train_boosted(rows, inputs, settings)
     model.write().overwrite().save(f"{path}/model")
     mark_complete(train.sparkSession, path, tag)
     return model

@@ -129,17 +129,21 @@ def request_scoring_batch(spark: SparkSession, data_root: str) -> DataFrame:
     return read_stage(spark, root, "request_scores")
 
 
-def applicant_scoring_batch(spark: SparkSession, data_root: str) -> DataFrame:
-    """Score applicants without a known outcome with the published model."""
-    model, inputs = training.load_published(spark, data_root)
+def applicant_inputs(spark: SparkSession, data_root: str, inputs: list[str]) -> DataFrame:
+    """Model inputs of applicants without a known outcome, beside their key as ``__key``."""
     base, _ = jobs.build_base(spark, data_root)
     app = Catalog(spark, data_root).checked_scan("application")
     unlabelled = app.where(F.col("TARGET").isNull()).select("SK_ID_CURR")
     # Only the unlabelled applicants' parent rows and loan histories are aggregated.
     tables = feat.restrict_to_customers(jobs.raw_tables(spark, data_root, jobs.LENDING_TABLES[1:]), unlabelled)
     rows = feat.model_table(base.join(unlabelled, "SK_ID_CURR", "left_semi"), feat.feature_families(tables))
-    wide = rows.select(F.col("SK_ID_CURR").alias("__key"), *align_to_manifest(rows, inputs))
-    scored = ml.boosted_scores(model, wide, ["__key"]).select(
+    return rows.select(F.col("SK_ID_CURR").alias("__key"), *align_to_manifest(rows, inputs))
+
+
+def applicant_scoring_batch(spark: SparkSession, data_root: str) -> DataFrame:
+    """Score applicants without a known outcome with the published model."""
+    model, inputs = training.load_published(spark, data_root)
+    scored = ml.boosted_scores(model, applicant_inputs(spark, data_root, inputs), ["__key"]).select(
         F.col("__key").alias("SK_ID_CURR"), F.col("prediction").cast("int"), "probability_default",
         F.lit(THRESHOLD).alias("threshold"))
     root = f"{work_root(spark, data_root)}/stages"

@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -176,6 +178,55 @@ def _champion(spark: SparkSession, data_root: str, data: DataFrame, refit: bool
     return metrics
 
 
+# Limits on depth that the search tries, and the depth of level-wise trees that keep them and 31 leaves.
+SEARCH_DEPTHS = {3: 3, 6: BOOSTED_SETTINGS.max_depth}
+SEARCH_RATES = (0.05, 0.1)
+
+
+def boosted_settings_search(spark: SparkSession, data_root: str) -> DataFrame:
+    """Fit boosted trees of several depths and rates on train rows and select the best on validation rows.
+
+    All candidates are fitted at once on one prepared table. Of equal ROC-AUCs the
+    smaller depth, then the smaller rate is selected.
+    """
+    data = labelled_model_table(spark, data_root)
+    inputs, store, root = _boosted_inputs(data), _store(spark, data_root), _root(spark, data_root)
+    train, valid, _ = _parts(data)
+    table = ml.boosting_table(train.select(*ml.unique_columns(KEY, LABEL, *inputs)), inputs, BOOSTED_SETTINGS)
+    valid = valid.select(*ml.unique_columns(KEY, LABEL, *inputs)).persist()
+
+    def auc(candidate: tuple[int, float]) -> float:
+        settings = replace(BOOSTED_SETTINGS, max_depth=SEARCH_DEPTHS[candidate[0]], step_size=candidate[1])
+        model = ml.fit_or_load_boosted(train, inputs, store, settings, refit=True, table=table)
+        return roc_auc_value(ml.boosted_scores(model, valid, [KEY, LABEL]), LABEL, "probability_default")
+
+    candidates = list(product(SEARCH_DEPTHS, SEARCH_RATES))
+    try:
+        with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+            aucs = list(pool.map(auc, candidates))
+    finally:
+        table.rows.unpersist()
+        valid.unpersist()
+    best = max(range(len(candidates)), key=lambda i: (aucs[i], [-x for x in candidates[i]]))
+    report = spark.createDataFrame([(*c, a, i == best) for i, (c, a) in enumerate(zip(candidates, aucs))],
+                                   "max_depth int, learning_rate double, roc_auc_valid double, selected boolean")
+    write_json_report(report, root, "boosted_settings_search")
+    return report
+
+
+def champion_scores(spark: SparkSession, data_root: str) -> tuple[DataFrame, str]:
+    """Validation and test rows with the boosted model's probabilities, and the model's id.
+
+    The model is fitted on train rows; a stored fit of the same rows is used if there is one.
+    """
+    data = labelled_model_table(spark, data_root)
+    inputs = _boosted_inputs(data)
+    train, _, _ = _parts(data)
+    model = ml.fit_or_load_boosted(train, inputs, _store(spark, data_root), BOOSTED_SETTINGS)
+    scored = ml.boosted_scores(model, data.where("split <> 'train'"), [KEY, "split", LABEL]).drop("prediction")
+    return scored, model.stages[-1].uid
+
+
 def model_comparison_report(spark: SparkSession, data_root: str) -> DataFrame:
     """Validation AUC of both models side by side; also written as CSV."""
     data = labelled_model_table(spark, data_root)
