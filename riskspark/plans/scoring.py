@@ -74,9 +74,9 @@ def decode_requests(requests: DataFrame, inputs: list[str]) -> DataFrame:
         F.when(has, F.size(F.filter(F.map_keys("features"), is_input))).cast("int").alias("n_model_inputs"))
 
 
-def validation_rows(requests: DataFrame, inputs: list[str]) -> DataFrame:
+def validation_rows(requests: DataFrame, inputs: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     return decode_requests(requests, inputs).select(
-        "request_id", "received_at", "error", "n_features", "n_model_inputs")
+        "request_id", "received_at", "error", "n_features", "n_model_inputs", *keep)
 
 
 def request_input_columns(decoded: DataFrame, inputs: list[str]) -> list[Column]:
@@ -86,17 +86,17 @@ def request_input_columns(decoded: DataFrame, inputs: list[str]) -> list[Column]
 
 
 def score_requests(requests: DataFrame, model: PipelineModel, model_inputs: list[str],
-                   request_inputs: list[str]) -> DataFrame:
+                   request_inputs: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Score decoded requests; errored rows keep NULL prediction and probability."""
     decoded = decode_requests(requests, request_inputs)
-    wide = decoded.select("request_id", "received_at", "error", *request_input_columns(decoded, model_inputs))
-    scored = ml.boosted_scores(model, wide, ["request_id", "received_at", "error"])
+    wide = decoded.select("request_id", "received_at", "error", *keep, *request_input_columns(decoded, model_inputs))
+    scored = ml.boosted_scores(model, wide, ["request_id", "received_at", "error", *keep])
     ok = F.col("error").isNull()
     return scored.select(
         "request_id", "received_at",
         F.when(ok, F.col("prediction")).cast("int").alias("prediction"),
         F.when(ok, F.col("probability_default")).alias("probability_default"),
-        F.lit(THRESHOLD).alias("threshold"), "error")
+        F.lit(THRESHOLD).alias("threshold"), "error", *keep)
 
 
 def align_to_manifest(df: DataFrame, inputs: list[str]) -> list[Column]:

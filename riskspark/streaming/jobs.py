@@ -2,7 +2,9 @@
 
 The request table is read as a stream (``availableNow``): each run picks
 up only files it has not committed before, so rerunning after a stop
-neither loses nor repeats rows. The result is the sink read back.
+neither loses nor repeats rows. The result is the sink read back, for the
+files that the table consists of now: a replaced file's new rows take the
+place of its old ones.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from ..plans import modeling as ml
 from ..plans import scoring, training
 from ..session import work_root
 from ..sources.catalog import Catalog
-from .requests import StreamPaths, await_all, request_stream, start_scoring, start_validation
+from .requests import StreamPaths, await_all, current_rows, request_stream, scoring_outputs, start, validation_outputs
 
 
 def _requests(spark: SparkSession, data_root: str) -> DataFrame:
@@ -28,18 +30,20 @@ def _requests(spark: SparkSession, data_root: str) -> DataFrame:
 
 def request_validation_stream(spark: SparkSession, data_root: str) -> DataFrame:
     """Validate requests as they arrive; malformed ones also land in a quarantine sink."""
-    inputs = scoring.request_model_inputs(Catalog(spark, data_root).scan("application"))
+    catalog = Catalog(spark, data_root)
+    outputs = validation_outputs(scoring.request_model_inputs(catalog.scan("application")))
     paths = StreamPaths(f"{work_root(spark, data_root)}/streams/request_validation")
-    await_all(start_validation(_requests(spark, data_root), inputs, paths))
-    return spark.read.parquet(paths.sink("validated"))
+    await_all(start(_requests(spark, data_root), outputs, paths))
+    return current_rows(catalog.scan("score_requests"), paths, outputs)["validated"]
 
 
 def request_scoring_stream(spark: SparkSession, data_root: str) -> DataFrame:
     """Score requests as they arrive with the published model, loaded once per run."""
     model, inputs = training.load_published(spark, data_root)
-    request_inputs = scoring.request_model_inputs(Catalog(spark, data_root).scan("application"))
+    catalog = Catalog(spark, data_root)
+    outputs = scoring_outputs(model, inputs, scoring.request_model_inputs(catalog.scan("application")))
     # Each published model has its own sink, so that a new one scores all requests again.
     key = ml.completion_key(spark, training.published_model_path(spark, data_root))
     paths = StreamPaths(f"{work_root(spark, data_root)}/streams/request_scoring-{key}")
-    await_all([start_scoring(_requests(spark, data_root), model, inputs, request_inputs, paths)])
-    return spark.read.parquet(paths.sink("scores"))
+    await_all(start(_requests(spark, data_root), outputs, paths))
+    return current_rows(catalog.scan("score_requests"), paths, outputs)["scores"]
