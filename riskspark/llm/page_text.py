@@ -2,7 +2,7 @@
 
 The block elements of a page form a tree, in which neighbouring elements of one
 kind (paragraphs, list items) count as one. Every page's tree is aligned with
-that of one page of its host by simple tree matching. A node that says the same
+the most common one of its host by simple tree matching. A node that says the same
 on all of the host's different pages belongs to the template; a node whose text
 varies is a slot. The article is made of the slots, less those that their
 element, class or density of links marks as menus, adverts, comments and the like.
@@ -13,6 +13,7 @@ all pages share.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -32,7 +33,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody
     td tfoot th thead tr ul""".split())
 # Elements whose content is no text of the page.
-HIDDEN = frozenset("script style title template textarea select noscript iframe object svg math button".split())
+HIDDEN = frozenset("script style title template textarea select noscript iframe object svg annotation annotation-xml button".split())
 # Elements that end where the next of their kind begins, and the elements that this doesn't reach beyond.
 ENDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
 ASIDE_ELEMENTS = frozenset("nav footer aside form dialog menu search".split())
@@ -41,12 +42,18 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
     complementary consent contentinfo cookie cookies disqus footer form gdpr masthead menu modal nav navbar navigation newsletter
     notice notices notification popup promo promoted promotion related search share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split())
+# Words before such a word that say something about it, and after it that still name the same part.
+ABOUT = frozenset("has no not with without is show hide".split())
+PARTS = frozenset("area bar block box container content inner item items left link links list main outer right section slot top bottom wrap wrapper".split())
+# Elements that hold the article whatever they are called.
+NEVER_ASIDE = frozenset("html body main article".split())
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
                  r"((?:(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*(?:>|\Z)))", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Names that number an element don't tell its kind.
 NUMBERED = re.compile(r" \S*\d\S*(?= |$)")
-MIN_PAGES = 10
+# Beyond so many children, like ones count as one wherever they stand, so that long pages align in little time.
+TOLD_APART = 64
 
 
 @dataclass
@@ -117,17 +124,19 @@ def parse(html: str) -> Page:
 
 def skeleton(page: Page) -> tuple[str, list[int], list[str]]:
     """The page's tree with runs of like siblings as one: its shape, each element's node, each node's text."""
-    labels, depth, node_of, last, runs = [page.labels[0]], [0], [0], {0: None}, {}
+    labels, depth, node_of, last, runs, children = [page.labels[0]], [0], [0], {0: None}, {}, Counter()
     for label, parent in zip(page.labels[1:], page.parents[1:]):
         above, label = node_of[parent], NUMBERED.sub("", label)
         if last.get(above) is not None and labels[last[above]] == label:
             node = last[above]
-        elif (above, label) in runs and label.partition(" ")[0] in ("p", "li", "tr", "td", "h2", "h3"):
+        elif (above, label) in runs and (
+                children[above] >= TOLD_APART or label.partition(" ")[0] in ("p", "li", "tr", "td", "h2", "h3")):
             node = runs[above, label]
         else:
             node = len(labels)
             labels.append(label)
             depth.append(depth[above] + 1)
+            children[above] += 1
         last[above] = runs[above, label] = node
         node_of.append(node)
     texts = [[] for _ in labels]
@@ -214,14 +223,25 @@ def _sizes(left: list[int], right: list[int], size: dict[tuple[int, int], int])
     return best
 
 
+def _named_aside(names: str) -> bool:
+    """Whether a name says that an element isn't part of the article: ``site-footer`` or ``ad-slot``, not ``has-sidebar``."""
+    for name in names.split():
+        words = re.split("[_-]+", name)
+        while len(words) > 1 and words[-1] in PARTS:
+            words.pop()
+        if words[-1] in ASIDE_WORDS and not ABOUT & set(words):
+            return True
+    return False
+
+
 def article_blocks(page: Page, nodes: list[int], template: frozenset[int]) -> list[str]:
     """Texts of the page's article, in order, given the nodes that belong to the host's template."""
     inside, aside = [False], [False]
     for label, parent in zip(page.labels[1:], page.parents[1:]):
         name, _, names = label.partition(" ")
-        words = set(re.split(r"[\s_-]+", names))
-        inside.append(inside[parent] or name == "article" or (name == "main" or "main" in words))
-        aside.append(aside[parent] or name in ASIDE_ELEMENTS or bool(words & ASIDE_WORDS) or name == "header" and not inside[parent])
+        inside.append(inside[parent] or name in ("article", "main") or "main" in names.split())
+        aside.append(aside[parent] or name in ASIDE_ELEMENTS or name == "header" and not inside[parent]
+                     or name not in NEVER_ASIDE and _named_aside(names))
     articles = [False]
     for label, parent in zip(page.labels[1:], page.parents[1:]):
         articles.append(articles[parent] or label.partition(" ")[0] == "article")
@@ -240,7 +260,8 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     A null html or one without an article gives the empty text. Pages without a
     host are treated as one host. Repeated rows each give a row, and copies of a
-    page count once when the template is learned.
+    page count once when the template is learned. What two or more different pages
+    of a host share, and none says otherwise, is its template.
     """
     narrow = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"),
                           url_host(pages[url_col]).alias("host"))
@@ -254,7 +275,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     outlines = stored(narrow.select("host", "html").mapInArrow(outline, "host string, shape string, texts array<long>")
                       .withColumn("page", F.xxhash64("shape", "texts")), "outlines")
-    models = stored(outlines.groupBy("host").agg(F.min(F.struct("page", "shape")).alias("first"))
+    # The shape that most of the host's different pages have, so that an odd page is no model.
+    shapes = outlines.select("host", "shape", "page").distinct().groupBy("host", "shape").agg(F.count(F.lit(1)).alias("pages"))
+    models = stored(shapes.groupBy("host").agg(F.max(F.struct("pages", "shape")).alias("first"))
                     .select("host", F.col("first.shape").alias("model")), "models")
 
     def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +292,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                .mapInArrow(slots, "host string, page long, node int, text long"))
     constant = (aligned.groupBy("host", "node").agg(F.min("text").alias("low"), F.max("text").alias("high"),
                                                     F.approx_count_distinct("page").alias("pages"))
-                .filter((F.col("low") == F.col("high")) & (F.col("pages") >= MIN_PAGES)))
+                .filter((F.col("low") == F.col("high")) & (F.col("pages") > 1)))
     wrappers = stored(models.join(constant.groupBy("host").agg(F.collect_list("node").alias("template")), "host", "left"), "wrappers")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
