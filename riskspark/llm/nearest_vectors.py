@@ -89,11 +89,16 @@ def _clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _best(queries: np.ndarray, names: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, count: int) -> Iterator[tuple]:
+    """The ``count`` best vectors of each query; of equal ones those that come first."""
     for start in range(0, len(queries), 512):
         scores = queries[start:start + 512] @ vectors.T
-        top = np.argpartition(-scores, count - 1, axis=1)[:, :count] if count < len(nodes) else np.tile(np.arange(len(nodes)), (len(scores), 1))
-        score = np.take_along_axis(scores, top, 1)
-        yield np.repeat(names[start:start + 512], top.shape[1]), nodes[top].ravel(), score.ravel()
+        best = np.ones(scores.shape, bool)
+        if count < len(nodes):
+            last = np.partition(scores, len(nodes) - count, axis=1)[:, len(nodes) - count, None]
+            above, equal = scores > last, scores == last
+            best = above | equal & (np.cumsum(equal, axis=1) <= count - above.sum(axis=1, keepdims=True))
+        query, vector = np.nonzero(best)
+        yield names[start:start + 512][query], nodes[vector], scores[query, vector]
 
 
 def _pairs(found: tuple) -> pa.RecordBatch:
@@ -151,7 +156,7 @@ def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 20, recall:
     rows = stored(vectors.select(vectors[id_col].cast("long").alias("id"), F.coalesce(asked, F.lit(False)).alias("asked"),
                                  vectors[vector_col].alias("vector"))
                   .mapInArrow(_clean, "id long, asked boolean, vector binary").withColumn("node", F.xxhash64("vector")), "vectors")
-    distinct = rows.groupBy("node").agg(F.min("vector").alias("vector"), F.max("asked").alias("asked"))
+    distinct = rows.groupBy("node").agg(F.min("vector").alias("vector"), F.max("asked").alias("asked"), F.min("id").alias("least"))
     sample = rows.orderBy("node").limit(FIT_ROWS).select("vector").toPandas()["vector"]
     schema = f"query_id long, rank int, {id_col} long, score double"
     if sample.empty:
@@ -163,9 +168,9 @@ def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 20, recall:
             if batch.num_rows:
                 keys = curves.keys(_matrix(batch.column("vector")))
                 yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, keys)],
-                                                 names=["node", "vector", "asked", *(f"key{c}" for c in range(CURVES))])
+                                                 names=["node", "vector", "asked", "least", *(f"key{c}" for c in range(CURVES))])
 
-    nodes = stored(distinct.mapInArrow(place, "node long, vector binary, asked boolean, " + ", ".join(f"key{c} long" for c in range(CURVES))), "nodes")
+    nodes = stored(distinct.mapInArrow(place, "node long, vector binary, asked boolean, least long, " + ", ".join(f"key{c} long" for c in range(CURVES))), "nodes")
     buckets = max(1, math.ceil(nodes.count() / BUCKET_ROWS))
     shares = np.linspace(0, 1, buckets + 1)[1:-1].tolist()
     cuts = [np.asarray(c, np.float64) for c in nodes.approxQuantile([f"key{c}" for c in range(CURVES)], shares, 0.1 / buckets)] if shares else [np.zeros(0)] * CURVES
@@ -182,8 +187,8 @@ def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 20, recall:
                     yield _placed(batch, at, curve, own[at] + step, True)
                 yield _placed(batch, np.arange(batch.num_rows), curve, own, False)
 
-    near = (nodes.mapInArrow(spread, "curve int, bucket int, query boolean, node long, vector binary")
-            .repartition("curve", "bucket").sortWithinPartitions("curve", "bucket", "query")
+    near = (nodes.mapInArrow(spread, "curve int, bucket int, query boolean, least long, node long, vector binary")
+            .repartition("curve", "bucket").sortWithinPartitions("curve", "bucket", "query", "least")
             .mapInArrow(_search(count + 1), "query long, node long, score double"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "least_id")
     members = Window.partitionBy("node").orderBy("id")
@@ -206,11 +211,11 @@ def _placed(batch: pa.RecordBatch, at: np.ndarray, curve: int, bucket: np.ndarra
     take = pa.array(at)
     return pa.RecordBatch.from_arrays(
         [pa.array(np.full(len(at), curve, np.int32)), pa.array(bucket.astype(np.int32)), pa.array(np.full(len(at), query)),
-         batch.column("node").take(take), batch.column("vector").take(take)], names=["curve", "bucket", "query", "node", "vector"])
+         *(batch.column(c).take(take) for c in ("least", "node", "vector"))], names=["curve", "bucket", "query", "least", "node", "vector"])
 
 
 def _search(count: int):
-    """Compare the queries of each bucket with its vectors, which come first."""
+    """Compare the queries of each bucket with its vectors, which come first, in order of their least id."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, vectors, nodes = None, [], []

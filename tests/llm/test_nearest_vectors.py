@@ -44,3 +44,12 @@ def test_recall_and_order_against_brute_force(spark, monkeypatch):
     assert nv.nearest_vectors(df.limit(0), df.vec_id == 0).count() == 0
     few = df.filter("vec_id < 3")
     assert nv.nearest_vectors(few, few.vec_id == 0).count() == 2
+
+
+def test_equal_scores_rank_by_id(spark, monkeypatch):
+    """Sixty different vectors in several buckets are equally near to the query."""
+    monkeypatch.setattr(nv, "BUCKET_ROWS", 10)
+    rows = [(i, [1.0, float((i * 7) % 60), 0.0]) for i in range(1, 61)] + [(100, [1.0, 0.0, 5.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = nv.nearest_vectors(df, df.vec_id == 100, recall=1.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 1.0) for i in range(1, 21)]
