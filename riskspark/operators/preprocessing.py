@@ -12,14 +12,17 @@ driver; all passes over rows are Spark aggregates.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from pyspark.ml.feature import VectorAssembler
+from dataclasses import dataclass, field, replace
+
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import finite_or_null
 
 MEDIAN_ACCURACY = 10_000
+# Values of a column that are ranked one by one.
+MAX_RANKED = 20_000
 
 
 def _long_values(df: DataFrame, columns: list[str], value_type: str, clean=finite_or_null) -> DataFrame:
@@ -28,77 +31,79 @@ def _long_values(df: DataFrame, columns: list[str], value_type: str, clean=finit
     return df.select(F.inline(pairs))
 
 
+@dataclass
+class _Bracket:
+    """A range that is known to hold both middle values of a column."""
+
+    n: int
+    below: int = 0
+    inside: int = 0
+    low: float = float("-inf")
+    high: float = float("inf")
+    margin: float = 4.0 / MEDIAN_ACCURACY
+    # Set when the values at the cuts themselves fill the bracket.
+    tight: bool = False
+
+    @property
+    def middle(self) -> tuple[int, int]:
+        """Ranks of the two middle values, the same for an odd number."""
+        return (self.n + 1) // 2, self.n // 2 + 1
+
+    def contains(self, value: Column) -> Column:
+        return (value >= F.lit(self.low)) & (value <= F.lit(self.high))
+
+
+def _narrowed(df: DataFrame, brackets: dict[str, _Bracket], accuracy: int) -> None:
+    """Cut each bracket down to what lies near the middle: one scan to guess the cuts, one to check them."""
+    values = {c: finite_or_null(F.col(c).cast("double")) for c in brackets}
+    guesses = []
+    for i, (c, b) in enumerate(brackets.items()):
+        shares = [(rank - b.below) / b.inside for rank in b.middle]
+        near = [max(0.0, shares[0] - b.margin), min(1.0, shares[1] + b.margin)]
+        guesses.append(F.percentile_approx(F.when(b.contains(values[c]), values[c]), near, accuracy).alias(f"q{i}"))
+    guess = df.agg(*guesses).first()
+    tried = {c: replace(b, low=guess[f"q{i}"][0], high=guess[f"q{i}"][1]) for i, (c, b) in enumerate(brackets.items())}
+    counts = df.agg(*[x for i, (c, b) in enumerate(tried.items()) for x in (
+        F.count_if(values[c] < F.lit(b.low)).alias(f"b{i}"), F.count_if(b.contains(values[c])).alias(f"k{i}"))]).first()
+    for i, (c, b) in enumerate(tried.items()):
+        below, inside = counts[f"b{i}"], counts[f"k{i}"]
+        if below < b.middle[0] and b.middle[1] <= below + inside:
+            brackets[c] = replace(b, below=below, inside=inside, tight=(b.low, b.high) == (brackets[c].low, brackets[c].high))
+        else:
+            brackets[c].margin *= 8  # The sketch was off: guess again, more widely.
+
+
 def exact_medians(df: DataFrame, columns: list[str], accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """``(column, n_values, median)``: exact medians of finite values.
 
-    The median is the middle value, or the mean of the two middle values.
-    Pass 1 (one aggregate) counts values and brackets the middle ranks with
-    a quantile sketch. Pass 2 counts the values below each bracket and
-    ranks only the distinct values inside it, so no column's values are
-    gathered in one buffer. A bracket that misses the middle falls back to
-    the whole column for that column alone.
+    The median is the middle value, or the mean of the two middle values. Each
+    column's middle is bracketed by quantile sketches, again and again until no more
+    than ``MAX_RANKED`` values lie inside, or only repeats of a few; all columns share each scan. Only the
+    values inside a bracket become rows of their own and are ranked.
     """
+    spark, schema = df.sparkSession, "column string, n_values bigint, median double"
     if not columns:
-        return df.sparkSession.createDataFrame([], "column string, n_values bigint, median double")
-    eps = 4.0 / accuracy
-    aggs = []
-    for i, c in enumerate(columns):
-        v = finite_or_null(F.col(c).cast("double"))
-        aggs += [F.count(v).alias(f"n{i}"),
-                 F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias(f"q{i}")]
-    first = df.agg(*aggs).first()
-    bounds = []
-    for i, c in enumerate(columns):
-        n, q = first[f"n{i}"], first[f"q{i}"]
-        lo, hi = (q[0], q[1]) if n else (None, None)
-        bounds.append((c, int(n), lo, hi))
-    return _medians_in_bands(df, bounds, allow_retry=True)
-
-
-def _medians_in_bands(df: DataFrame, bounds: list[tuple], allow_retry: bool) -> DataFrame:
-    spark = df.sparkSession
-    live = [b for b in bounds if b[1] > 0]
-    out_rows = {c: (c, n, None) for c, n, _, _ in bounds}
-    if live:
-        band = spark.createDataFrame([(c, n, lo, hi) for c, n, lo, hi in live],
-                                     "column string, n bigint, lo double, hi double")
-        long = _long_values(df, [c for c, *_ in live], "double").where(F.col("value").isNotNull())
-        # At most one row per input column: broadcast is bounded.
-        tagged = long.join(F.broadcast(band), "column")
-        below = tagged.where(F.col("value") < F.col("lo")).groupBy("column").agg(
-            F.count(F.lit(1)).alias("below"))
-        inside = (tagged.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-                  .groupBy("column", "value").agg(F.count(F.lit(1)).alias("k")))
-        w = (Window.partitionBy("column").orderBy("value")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        cum = inside.withColumn("upto", F.sum("k").over(w))
-        ranks = (band.join(below, "column", "left")
-                 .select("column", "n", F.coalesce("below", F.lit(0)).alias("below"),
-                         F.floor((F.col("n") + 1) / 2).alias("r1"), F.ceil((F.col("n") + 1) / 2).alias("r2")))
-        picked = (cum.join(ranks, "column")
-                  .withColumn("first_rank", F.col("below") + F.col("upto") - F.col("k") + 1)
-                  .withColumn("last_rank", F.col("below") + F.col("upto"))
-                  .groupBy("column", "n", "below", "r1", "r2")
-                  .agg(F.min(F.when((F.col("first_rank") <= F.col("r1")) & (F.col("last_rank") >= F.col("r1")),
-                                    F.col("value"))).alias("v1"),
-                       F.min(F.when((F.col("first_rank") <= F.col("r2")) & (F.col("last_rank") >= F.col("r2")),
-                                    F.col("value"))).alias("v2")))
-        retry = []
-        for r in picked.collect():
-            if r["v1"] is None or r["v2"] is None:
-                retry.append(r["column"])
-            else:
-                out_rows[r["column"]] = (r["column"], int(r["n"]), (r["v1"] + r["v2"]) / 2.0)
-        seen = {r for r in out_rows if out_rows[r][2] is not None}
-        retry += [c for c, *_ in live if c not in seen and c not in retry]
-        if retry:
-            if not allow_retry:
-                raise RuntimeError(f"median bracket failed for {retry}")
-            wide = [(c, n, float("-inf"), float("inf")) for c, n, _, _ in live if c in retry]
-            for r in _medians_in_bands(df, wide, allow_retry=False).collect():
-                out_rows[r["column"]] = (r["column"], r["n_values"], r["median"])
-    return spark.createDataFrame([out_rows[c] for c, *_ in bounds],
-                                 "column string, n_values bigint, median double")
+        return spark.createDataFrame([], schema)
+    counts = df.agg(*[F.count(finite_or_null(F.col(c).cast("double"))).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    brackets = {c: _Bracket(counts[i], inside=counts[i]) for i, c in enumerate(columns)}
+    while wide := {c: b for c, b in brackets.items() if b.inside > MAX_RANKED and b.low < b.high and not b.tight}:
+        _narrowed(df, wide, accuracy)
+        brackets |= wide
+    medians = {c: b.low for c, b in brackets.items() if b.low == b.high}
+    ranked = {c: b for c, b in brackets.items() if b.n and c not in medians}
+    if ranked:
+        clean = {c: finite_or_null(F.col(c).cast("double")) for c in ranked}
+        inside = F.array(*[F.when(b.contains(clean[c]), F.struct(F.lit(c).alias("column"), clean[c].alias("value"))) for c, b in ranked.items()])
+        values = df.select(F.inline(F.filter(inside, lambda pair: pair.isNotNull())))
+        places = spark.createDataFrame([(c, b.below, *b.middle) for c, b in ranked.items()], "column string, below bigint, r1 bigint, r2 bigint")
+        upto = F.sum("k").over(Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        rank = F.col("below") + F.col("upto")
+        holds = lambda r: (rank >= F.col(r)) & (rank - F.col("k") < F.col(r))
+        middle = (values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("k")).withColumn("upto", upto)
+                  .join(F.broadcast(places), "column").groupBy("column")
+                  .agg(F.max(F.when(holds("r1"), F.col("value"))).alias("v1"), F.max(F.when(holds("r2"), F.col("value"))).alias("v2")))
+        medians |= {r["column"]: (r["v1"] + r["v2"]) / 2.0 for r in middle.collect()}
+    return spark.createDataFrame([(c, b.n, medians.get(c)) for c, b in brackets.items()], schema)
 
 
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
@@ -215,6 +220,17 @@ class DesignSpec:
     def filled_category(self, c: str) -> Column:
         return F.coalesce(F.col(c).cast("string"), F.lit(self.modes[c]))
 
+    def _indexed(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Each string column's position in its vocabulary, one past the end for unseen values.
+
+        Categories are looked up in a hash table, so the plan doesn't grow with their number.
+        """
+        places = [f"__i{i}" for i in range(len(self.categorical))]
+        indexed = df.select("*", *[self.filled_category(c).alias(f"__c{i}") for i, c in enumerate(self.categorical)])
+        for i, c in enumerate(self.categorical):
+            indexed = StringIndexerModel.from_labels(self.vocabulary[c], f"__c{i}", places[i], "keep").transform(indexed)
+        return indexed, places
+
     def long_form(self, df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
         """One row per (key, numeric slot) and per (key, string column in vocabulary)."""
         entries = []
@@ -222,33 +238,29 @@ class DesignSpec:
             entries.append(F.struct(F.lit(slot).alias("slot"), F.lit(c).alias("feature"),
                                     expr.cast("double").alias("value")))
         base = len(self.numeric)
-        for c in self.categorical:
-            vocab = self.vocabulary[c]
-            lookup = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(base + i))])
-            value = self.filled_category(c)
-            slot = F.element_at(lookup, value) if vocab else F.lit(None).cast("int")
-            entries.append(F.struct(slot.cast("int").alias("slot"),
-                                    F.concat(F.lit(f"{c}="), value).alias("feature"),
+        indexed, places = self._indexed(df)
+        for i, (c, place) in enumerate(zip(self.categorical, places)):
+            size = len(self.vocabulary[c])
+            slot = F.when(F.col(place) < size, (F.col(place) + base).cast("int"))
+            entries.append(F.struct(slot.alias("slot"), F.concat(F.lit(f"{c}="), F.col(f"__c{i}")).alias("feature"),
                                     F.lit(1.0).alias("value")))
-            base += len(vocab)
-        return (df.select(F.col(key).alias(key), F.inline(F.array(*entries)))
+            base += size
+        return (indexed.select(F.col(key).alias(key), F.inline(F.array(*entries)))
                 .where(F.col("slot").isNotNull()))
 
-    def indicator_exprs(self) -> list[Column]:
-        out = []
-        for c in self.categorical:
-            value = self.filled_category(c)
-            out += [F.when(value == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{c}={v}")
-                    for v in self.vocabulary[c]]
-        return out
-
     def vectors(self, df: DataFrame, keep: list[str], output: str = "features") -> DataFrame:
-        """Dense design vectors in slot order, next to the ``keep`` columns."""
-        wide = df.select(*keep, *self.numeric_exprs(), *self.indicator_exprs())
-        inputs = [n for _, n in self.slots()]
-        renamed = wide.toDF(*keep, *[f"__s{i}" for i in range(len(inputs))])
-        assembler = VectorAssembler(inputCols=[f"__s{i}" for i in range(len(inputs))], outputCol=output)
-        return assembler.transform(renamed).select(*keep, output)
+        """Design vectors in slot order, sparse where that is shorter, next to the ``keep`` columns."""
+        indexed, places = self._indexed(df)
+        numeric = [f"__s{i}" for i in range(len(self.numeric))]
+        # Of the categories only their number is passed on: as names of slots, empty texts aren't allowed.
+        counted = [F.col(p).alias(p, metadata={"ml_attr": {"type": "nominal", "num_vals": len(self.vocabulary[c]) + 1}})
+                   for p, c in zip(places, self.categorical)]
+        wide = indexed.select(*keep, *[e.alias(s) for s, e in zip(numeric, self.numeric_exprs())], *counted)
+        hot = [f"__h{i}" for i in range(len(places))]
+        if places:
+            # The last position, that of unseen values, gets no slot.
+            wide = OneHotEncoder(inputCols=places, outputCols=hot, dropLast=True).fit(wide).transform(wide)
+        return VectorAssembler(inputCols=numeric + hot, outputCol=output).transform(wide).select(*keep, output)
 
 
 def fit_design(train: DataFrame, numeric: list[str], categorical: list[str]) -> DesignSpec:

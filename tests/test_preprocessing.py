@@ -1,8 +1,10 @@
+import math
 import random
 import statistics as pystats
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskspark.operators import preprocessing as pp
 
@@ -67,3 +69,30 @@ def test_class_weights_fixture(spark):
     w = pp.class_weights(df, "TARGET", "balanced")
     assert w[0] == pytest.approx(2 / 3) and w[1] == pytest.approx(2.0)
     assert pp.class_weights(df, "TARGET", "fixed") == {0: 1.0, 1: 5.0}
+
+
+@pytest.mark.parametrize("max_ranked,accuracy", [(5, 100), (3, 4), (40, 10_000)])
+def test_brackets_narrow_down_to_the_exact_median(spark, monkeypatch, max_ranked, accuracy):
+    """Coarse sketches miss the middle and are widened; many ties fill a bracket of a single value."""
+    monkeypatch.setattr(pp, "MAX_RANKED", max_ranked)
+    draw = random.Random(9)
+    columns = {"normal": [draw.gauss(0, 1) for _ in range(400)], "ties": [float(draw.choice([1, 1, 1, 2, 3])) for _ in range(400)],
+               "halves": [0.0] * 200 + [1.0] * 200, "gaps": [draw.choice([None, draw.random(), float("inf")]) for _ in range(400)],
+               "empty": [None] * 400}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(4)
+    found = {r["column"]: r["median"] for r in pp.exact_medians(df, list(columns), accuracy).collect()}
+    finite = {c: [v for v in values if v is not None and math.isfinite(v)] for c, values in columns.items()}
+    assert found == {c: pystats.median(v) if v else None for c, v in finite.items()}
+
+
+def test_fifty_thousand_categories_need_no_expression_each(spark):
+    rows = spark.range(100_000).select((F.col("id") % 7).cast("double").alias("x"), F.concat(F.lit("c"), F.col("id") % 50_000).alias("c"),
+                                       F.when(F.col("id") > 9, "same").otherwise("").alias("d"), "id")
+    spec = pp.fit_design(rows, ["x"], ["c", "d"])
+    vectors = spec.vectors(rows.where("id in (3, 60000)").union(spark.createDataFrame([(1.0, "new", None, 5)], "x double, c string, d string, id long")), ["id"])
+    found = {r["id"]: r["features"] for r in vectors.collect()}
+    slots = {name: slot for slot, name in spec.slots()}
+    assert len(slots) == 50_003 and len(vectors._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    for i, category in ((3, "c=c3"), (60000, "c=c10000"), (5, None)):
+        ones = {slots["d=" if i == 3 else "d=same"], *([slots[category]] if category else [])}
+        assert set(found[i].indices) - {0} == ones and all(found[i][s] == 1.0 for s in ones)
