@@ -15,7 +15,7 @@ table is the applicant base table left-joined with the six families.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
@@ -268,3 +268,25 @@ def model_table(base: DataFrame, families: list[DataFrame]) -> DataFrame:
             raise ValueError(f"feature names clash with existing columns: {sorted(clash)}")
         out = out.join(fam, on=CUSTOMER, how="left")
     return out
+
+
+def roll_rates(history: DataFrame) -> DataFrame:
+    """How delay moves from one month to the next: 36 rows of from and to severity, moves and share.
+
+    A credit's severity in a month is the worst of its rows, so repeated rows change
+    nothing. Only months that follow each other count. The share is that of all
+    moves from the same severity, NULL if there are none.
+    """
+    # Grouped first, a credit has one row a month, however many rows a catch-all credit brings.
+    months = history.where(F.col("SK_ID_BUREAU").isNotNull()).groupBy("SK_ID_BUREAU", "MONTHS_BALANCE").agg(F.max(status_severity(history)).alias("from_severity"))
+    following = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE")
+    moves = (months.withColumn("to_severity", F.lead("from_severity").over(following))
+             .withColumn("next", F.lead("MONTHS_BALANCE").over(following))
+             .where(F.col("next") == F.col("MONTHS_BALANCE") + 1)
+             .groupBy("from_severity", "to_severity").agg(F.count(F.lit(1)).alias("moves")))
+    severities = F.array(*map(F.lit, range(6)))
+    pairs = history.sparkSession.range(1).select(F.explode(severities).alias("from_severity")).select(
+        "from_severity", F.explode(severities).alias("to_severity"))
+    counted = pairs.join(moves, ["from_severity", "to_severity"], "left").fillna(0, ["moves"])
+    all_moves = F.sum("moves").over(Window.partitionBy("from_severity"))
+    return counted.withColumn("share", F.try_divide(F.col("moves"), all_moves))

@@ -52,6 +52,11 @@ def bureau_balance_by_credit(spark: SparkSession, data_root: str) -> DataFrame:
     return feat.bureau_balance_by_credit(_catalog(spark, data_root).checked_scan("bureau_balance"))
 
 
+def bureau_roll_rates(spark: SparkSession, data_root: str) -> DataFrame:
+    """How payment delay on external credits moves from one month to the next."""
+    return feat.roll_rates(_catalog(spark, data_root).checked_scan("bureau_balance"))
+
+
 def pos_by_loan(spark: SparkSession, data_root: str) -> DataFrame:
     """Per POS/cash loan: months, month range, late share, worst days past due."""
     return feat.pos_by_loan(_catalog(spark, data_root).checked_scan("pos_cash_balance"))

@@ -170,3 +170,13 @@ def test_two_level_rollup_reproduces_pos_features(spark, sf001):
     specific = feat.pos_features(pos, prev).select("SK_ID_CURR", "pos_prev_count", "pos_late_ratio",
                                                    "pos_late_days_max")
     assert _rows(generic) == _rows(specific)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_roll_rates_equal_their_sql(spark, data_dir, folder):
+    rates = jobs.bureau_roll_rates(spark, f"{data_dir}/{folder}")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW bureau_balance AS SELECT * FROM read_parquet('{data_dir}/{folder}/bureau_balance.parquet')")
+    sql = (SQL_DIR / "bureau_roll_rates.sql").read_text()
+    found = sorted(map(tuple, rates.collect()))
+    assert len(found) == 36 and found == sorted(con.execute(sql).fetchall())
