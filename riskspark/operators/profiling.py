@@ -250,25 +250,10 @@ class DuplicateKeyError(ValueError):
     """A table that must hold one row per key repeats keys."""
 
 
-def check_unique(df: DataFrame, keys: list[str], name: str) -> None:
-    """Fail when ``df`` repeats a key, giving the number of extra rows."""
-    extra = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("extra")).first()["extra"])
-    if extra:
-        raise DuplicateKeyError(f"{name} repeats {', '.join(keys)}: {extra} duplicate rows")
-
-
 class RowCountChangedError(ValueError):
     """A join changed the row count of its left side."""
 
 
-def check_row_count(base: DataFrame, joined: DataFrame, name: str = "model table") -> int:
-    n_base, n_joined = base.count(), joined.count()
-    if n_base != n_joined:
-        raise RowCountChangedError(f"{name}: {n_joined} rows after joins, {n_base} before")
-    return n_joined
-
-
 def repeated_rows(df: DataFrame, name: str) -> DataFrame:
     """Rows, distinct rows (NULL = NULL, NaN = NaN) and repeated rows of a table."""
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))

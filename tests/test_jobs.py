@@ -12,6 +12,7 @@ from riskspark.operators.splitting import split_sizes
 from riskspark.plans import features as feat
 from riskspark.plans import jobs, statistics, training
 from riskspark.plans import modeling as ml
+from riskspark.session import work_root
 from riskspark.sources.catalog import MissingStageError, RAW_TABLES, read_stage
 
 
@@ -130,3 +131,14 @@ def test_no_model_table_after_a_repeated_customer(spark, sf0001, tmp_path, monke
         jobs.model_table_merge(spark, root)
     with pytest.raises(MissingStageError):
         read_stage(spark, f"{jobs.work_root(spark, root)}/stages", "model_table")
+
+
+def test_metadata_describes_the_written_tables(spark, sf0001):
+    applicants = spark.read.parquet(f"{sf0001}/application.parquet")
+    jobs.base_table_build(spark, sf0001)
+    base = spark.read.json(f"{work_root(spark, sf0001)}/reports/base_metadata").first()
+    model = jobs.model_table_metadata(spark, sf0001).first()
+    assert base["rows"] == model["rows"] == applicants.count() and base["has_target"] and model["has_target"]
+    assert base["id_columns"] == model["id_columns"] == ["SK_ID_CURR"]
+    assert base["n_features"] == len(applicants.columns) - 1 and model["n_features"] == base["n_features"] + 50
+    assert model["n_added_features"] == 50
