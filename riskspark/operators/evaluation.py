@@ -53,6 +53,29 @@ def roc_auc_value(df: DataFrame, label: str, score: str) -> float:
     return roc_auc(df, label, score).first()["roc_auc"]
 
 
+def group_performance(df: DataFrame, groups: list[str], label: str, score: str, threshold: float = 0.5) -> DataFrame:
+    """How a score treats each group: its size, defaults, flagged rows, error rates and exact ROC-AUC.
+
+    Rows with that score or more are flagged. ``recall`` is the flagged share of
+    label 1, ``false_alarm_rate`` that of label 0; both are NULL without such rows,
+    and ``roc_auc`` (ties counted half) is NULL unless both labels occur. NULL is a
+    group of its own. Rows with a NULL label are skipped.
+    """
+    counts = (df.where(F.col(label).isNotNull()).groupBy(*groups, F.col(score).alias("score"))
+              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))).checkpoint()
+    below = with_totals_before(counts, groups, "score", ["neg"], counts.count(), ROWS_PER_BUCKET)
+    rows, flagged = F.col("pos") + F.col("neg"), F.col("score") >= threshold
+    flagged_sum = lambda c: F.sum(F.when(flagged, c).otherwise(0))
+    wins = F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0))
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return below.groupBy(*groups).agg(
+        F.sum(rows).alias("n_rows"), F.sum("pos").alias("n_defaults"), flagged_sum(rows).alias("n_flagged"),
+        (F.sum(F.col("score") * rows) / F.sum(rows)).alias("mean_probability"),
+        F.try_divide(flagged_sum(F.col("pos")), F.sum("pos")).alias("recall"),
+        F.try_divide(flagged_sum(F.col("neg")), F.sum("neg")).alias("false_alarm_rate"),
+        F.try_divide(wins, pairs).alias("roc_auc"))
+
+
 def roc_auc_binned(df: DataFrame, label: str, score: str, n_bins: int = 10000) -> DataFrame:
     """One row ``(n_pos, n_neg, approx_auc)`` from equal-width score bins.
 

@@ -54,19 +54,25 @@ def with_totals_before(df: DataFrame, groups: list[str], order: str, sums: list[
     """Add ``<name>_before`` for each of ``sums``: its total over the rows of the group that sort before.
 
     ``df`` has about ``n_rows`` rows, and no two of a group are equal in ``order``.
+    NULL is a group of its own.
     """
     n_ranges = int(max(1, min(MAX_BUCKETS, -(-n_rows // rows_per_range))))
-    if n_ranges == 1:
-        placed = df.withColumn("__range", F.lit(0))
-    else:
-        # Written out, as borders drawn once more could differ.
-        placed = (df.repartitionByRange(n_ranges, *groups, order)
-                  .withColumn("__range", F.spark_partition_id()).checkpoint())
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    earlier = before(Window.partitionBy(*groups).orderBy("__range"))
-    # At most one row per range and one per group.
+    total = lambda c, w: F.coalesce(F.sum(c).over(before(w)), F.lit(0))
+    if n_ranges == 1:
+        return df.select("*", *[total(c, Window.partitionBy(*groups).orderBy(order)).alias(f"{c}_before") for c in sums])
+    # Written out, as borders drawn once more could differ.
+    placed = (df.repartitionByRange(n_ranges, *groups, order)
+              .withColumn("__range", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy(*groups).orderBy("__range")
+    # Only ranges that go on with a group begun in an earlier one: fewer rows than ranges.
     offsets = (placed.groupBy(*groups, "__range").agg(*[F.sum(c).alias(c) for c in sums])
-               .select(*groups, "__range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__{c}") for c in sums]))
-    inside = before(Window.partitionBy(*groups, "__range").orderBy(order))
-    return placed.join(F.broadcast(offsets), [*groups, "__range"]).select(
-        *df.columns, *[(F.col(f"__{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before") for c in sums])
+               .select(*[F.col(g).alias(f"__group{i}") for i, g in enumerate(groups)], F.col("__range").alias("__at"),
+                       F.row_number().over(earlier).alias("__nth"), *[total(c, earlier).alias(f"__{c}") for c in sums])
+               .where("__nth > 1"))
+    same = F.col("__range") == F.col("__at")
+    for i, g in enumerate(groups):
+        same &= F.col(g).eqNullSafe(F.col(f"__group{i}"))
+    inside = Window.partitionBy(*groups, "__range").orderBy(order)
+    return placed.join(F.broadcast(offsets), same, "left").select(
+        *df.columns, *[(F.coalesce(F.col(f"__{c}"), F.lit(0)) + total(c, inside)).alias(f"{c}_before") for c in sums])

@@ -254,8 +254,9 @@ def _refit(spark: SparkSession, data_root: str, data: DataFrame, refit: bool = T
                                   BOOSTED_SETTINGS, refit), inputs
 
 
-TEST_COLUMNS = ["model", "roc_auc_test", "accuracy", "precision_0", "recall_0", "f1_0", "support_0",
-                "precision_1", "recall_1", "f1_1", "support_1", "macro_f1", "weighted_f1"]
+def refitted_model(spark: SparkSession, data_root: str, data: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """The boosted model of train plus valid rows and its inputs; a stored fit of the same rows is used if there is one."""
+    return _refit(spark, data_root, data, refit=False)
 
 
 def test_set_evaluation(spark: SparkSession, data_root: str) -> DataFrame:

@@ -9,13 +9,16 @@ place of its old ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import modeling as ml
 from ..plans import scoring, training
 from ..session import work_root
 from ..sources.catalog import Catalog
-from .requests import StreamPaths, await_all, current_rows, request_stream, scoring_outputs, start, validation_outputs
+from .requests import (StreamPaths, await_all, current_rows, hourly_report, monitoring_outputs, request_stream,
+                       scoring_outputs, start, validation_outputs)
 
 
 def _requests(spark: SparkSession, data_root: str) -> DataFrame:
@@ -37,13 +40,26 @@ def request_validation_stream(spark: SparkSession, data_root: str) -> DataFrame:
     return current_rows(catalog.scan("score_requests"), paths, outputs)["validated"]
 
 
-def request_scoring_stream(spark: SparkSession, data_root: str) -> DataFrame:
-    """Score requests as they arrive with the published model, loaded once per run."""
+def _scored_stream(spark: SparkSession, data_root: str, name: str, outputs_of: Callable) -> DataFrame:
+    """The first sink's rows of a stream that scores requests with the published model, loaded once per run."""
     model, inputs = training.load_published(spark, data_root)
     catalog = Catalog(spark, data_root)
-    outputs = scoring_outputs(model, inputs, scoring.request_model_inputs(catalog.scan("application")))
+    outputs = outputs_of(model, inputs, scoring.request_model_inputs(catalog.scan("application")))
     # Each published model has its own sink, so that a new one scores all requests again.
     key = ml.completion_key(spark, training.published_model_path(spark, data_root))
-    paths = StreamPaths(f"{work_root(spark, data_root)}/streams/request_scoring-{key}")
+    paths = StreamPaths(f"{work_root(spark, data_root)}/streams/{name}-{key}")
     await_all(start(_requests(spark, data_root), outputs, paths))
-    return current_rows(catalog.scan("score_requests"), paths, outputs)["scores"]
+    return current_rows(catalog.scan("score_requests"), paths, outputs)[next(iter(outputs))]
+
+
+def request_scoring_stream(spark: SparkSession, data_root: str) -> DataFrame:
+    """Score requests as they arrive with the published model."""
+    return _scored_stream(spark, data_root, "request_scoring", scoring_outputs)
+
+
+def request_monitoring_stream(spark: SparkSession, data_root: str) -> DataFrame:
+    """Traffic, retries, failures and scores of the scoring service by the hour, as requests arrive.
+
+    Late requests correct the hours that they belong to.
+    """
+    return hourly_report(_scored_stream(spark, data_root, "request_monitoring", monitoring_outputs))

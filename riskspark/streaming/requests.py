@@ -110,6 +110,37 @@ def scoring_outputs(model: PipelineModel, model_inputs: list[str],
     return {"scores": lambda requests: scoring.score_requests(requests, model, model_inputs, request_inputs, (SOURCE,))}
 
 
+def monitoring_outputs(model: PipelineModel, model_inputs: list[str],
+                       request_inputs: list[str]) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Every delivery goes to ``deliveries``, scored, with a digest that is the same for all deliveries of a request."""
+    digest = F.sha2(F.to_json(F.struct("request_id", "payload")), 256).alias("request")
+
+    def deliveries(requests: DataFrame) -> DataFrame:
+        scored = scoring.score_requests(requests, model, model_inputs, request_inputs, ("payload", SOURCE))
+        return scored.select(digest, "received_at", "error", "prediction", "probability_default", SOURCE)
+
+    return {"deliveries": deliveries}
+
+
+def hourly_report(deliveries: DataFrame) -> DataFrame:
+    """Traffic, retries, failures and the level of the scores in each UTC hour with deliveries.
+
+    A request belongs to the hour in which it first arrived and counts once; only
+    ``deliveries`` counts it again. A delivery that turns out to be earlier moves
+    its request to that hour.
+    """
+    hour = lambda received: F.timestamp_seconds(F.floor(F.unix_seconds(received) / 3600) * 3600).alias("hour")
+    received = deliveries.groupBy(hour(F.col("received_at"))).agg(F.count(F.lit(1)).alias("deliveries"))
+    # Deliveries of a request have the same result, so any of them will do.
+    requests = deliveries.groupBy("request").agg(
+        F.min("received_at").alias("received_at"), F.max("error").alias("error"), F.max("prediction").alias("prediction"),
+        F.max("probability_default").alias("probability"))
+    first = requests.groupBy(hour(F.col("received_at"))).agg(
+        F.count(F.lit(1)).alias("requests"), F.count("error").alias("failed"), F.count_if(F.col("prediction") == 1).alias("flagged"),
+        F.mean("probability").alias("mean_probability"))
+    return received.join(first, "hour", "left").fillna(0, ["requests", "failed", "flagged"])
+
+
 def start(requests: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]], paths: StreamPaths,
           available_now: bool = True) -> list[StreamingQuery]:
     """One streaming query for each output, into the sink of its name."""
