@@ -5,15 +5,19 @@ are cut into paths, one for each tree of an LSH forest, and every tree is the
 sorted order of its paths. Neighbours in that order share the longest prefixes;
 prefixes are shortened from there until a pair of the wanted similarity meets in
 some tree with the target probability. Pairs whose signatures agree are joined
-into candidate groups, and inside those every pair is compared exactly. Large
-groups are compared block by block, so that no task holds a whole one, and only
-counts and one edge per node leave a task.
+into candidate groups. Only near neighbours are compared while a tree is read;
+where more texts than that share a prefix, those still apart from the largest
+group among them are then compared with all of the others. Inside candidate
+groups every pair is compared exactly. Large groups are compared block by block,
+so that no task holds a whole one, and only counts and one edge per node leave a
+task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,8 @@ from riskspark.llm.word_hashes import mix, ngram_hashes, word_hashes
 TREES, DEPTH = 16, 8
 NEIGHBOURS = 32
 BLOCK = 1500
+BLOCK_BYTES = 16 << 20  # of shingles: a few very long texts fill a block, too
+SIDE = 2048  # signatures on each side of a comparison between texts of one prefix
 COMPARED = TREES * DEPTH // 2  # MinHashes, every second one, that neighbours are compared by
 _SCALE = np.random.default_rng(5).integers(0, 1 << 32, (2, TREES * DEPTH), dtype=np.uint64).astype(np.uint32)
 
@@ -100,6 +106,13 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "node", "sketch", "shingles"])
 
 
+def _prefix_keys(tree: np.ndarray, high: np.ndarray, low: np.ndarray, prefix: int) -> np.ndarray:
+    """One number for each tree and prefix of a path."""
+    top = high >> np.int64(max(0, 4 - prefix) * 16)
+    deep = low >> np.int64((DEPTH - prefix) * 16) if prefix > 4 else np.zeros_like(low)
+    return mix(mix(mix(top.astype(np.uint64)) + deep.astype(np.uint64)) + tree.astype(np.uint64)).view(np.int64)
+
+
 def _tree_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
@@ -117,7 +130,11 @@ def _tree_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbour_edges(prefix: int, agreement: float):
-    """Edges between nodes close to each other in a tree's order, reduced to one per node and batch."""
+    """Edges between nodes close to each other in a tree's order, reduced to one per node and batch.
+
+    Rows with a null ``b`` name the prefixes (by their keys) that this leaves
+    unfinished: those that more nodes share or that may go on in another partition.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -126,32 +143,98 @@ def _neighbour_edges(prefix: int, agreement: float):
                 continue
             tree, high, low, node = (batch.column(c).to_numpy() for c in ("tree", "high", "low", "node"))
             short = np.frombuffer(b"".join(batch.column("short").to_pylist()), np.uint8).reshape(len(node), -1)
-            rows = [tree, high, low, node, short]
+            rows = [_prefix_keys(tree, high, low, prefix), node, short]
+            unfinished = [] if tail else [rows[0][:1]]
             if tail:
                 rows = [np.concatenate([a, b]) for a, b in zip(tail, rows)]
-            tree, high, low, node, short = rows
-            drop_high = np.int64(max(0, 4 - prefix) * 16)
-            drop_low = np.int64(min(4, DEPTH - prefix) * 16)
-            top = high >> drop_high
-            deep = low >> drop_low if drop_low < 64 else np.zeros_like(low)
+            key, node, short = rows
             left, right = [], []
             for gap in range(1, NEIGHBOURS + 1):
-                same = np.flatnonzero((top[gap:] == top[:-gap]) & (deep[gap:] == deep[:-gap]) & (tree[gap:] == tree[:-gap]))
+                same = np.flatnonzero(key[gap:] == key[:-gap])
                 if not len(same):
                     break
                 near = same[(short[same] == short[same + gap]).mean(axis=1) >= agreement]
                 left.append(near)
                 right.append(near + gap)
+            else:
+                unfinished.append(np.unique(key[same]))
             tail = [r[-NEIGHBOURS:] for r in rows]
+            yield _open_prefixes(np.concatenate([*unfinished, key[:0]]))
             if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                roots = local_roots(a, b, len(node))
-                own = np.flatnonzero(roots != np.arange(len(node)))
-                yield pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[roots[own]])], names=["a", "b"])
+                yield _local_edges(np.concatenate(left), np.concatenate(right), node)
+        if tail:
+            yield _open_prefixes(tail[0][-1:])
+
+    return run
+
+
+def _open_prefixes(keys: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.nulls(len(keys), pa.int64())], names=["a", "b"])
+
+
+def _local_edges(a: np.ndarray, b: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+    """One edge for each node that is linked to an earlier one."""
+    roots = local_roots(a, b, len(node))
+    own = np.flatnonzero(roots != np.arange(len(node)))
+    return pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[roots[own]])], names=["a", "b"])
+
+
+def _prefix_members(prefix: int):
+    """The key of each node's prefix in every tree."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in _tree_paths(batches):
+            keys = _prefix_keys(*(path.column(c).to_numpy() for c in ("tree", "high", "low")), prefix)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), path.column("node"), path.column("short")], names=["prefix", "node", "short"])
+
+    return run
+
+
+def _edges_to_apart(agreement: float):
+    """Edges between the ``apart`` rows of each (prefix, i, j) and its others, one per node."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, group in groupby(rows, key=lambda row: row[:3]):
+            apart, node, short = zip(*(row[3:] for row in group))
+            apart, node = np.asarray(apart), np.asarray(node)
+            short = np.frombuffer(b"".join(short), np.uint8).reshape(len(node), -1)
+            one, other = np.flatnonzero(apart), np.flatnonzero(~apart)
+            agree = np.zeros((len(one), len(other)), np.uint8)
+            for a, b in zip(np.ascontiguousarray(short[one].T), np.ascontiguousarray(short[other].T)):
+                agree += a[:, None] == b
+            a, b = np.nonzero(agree >= agreement * COMPARED)
+            # A node that stands on both sides is one.
+            _, same = np.unique(node, return_inverse=True)
+            yield _local_edges(same[one[a]], same[other[b]], np.unique(node))
 
     return run
 
 
+def _edges_across(sketches: DataFrame, open_prefixes: DataFrame, groups: DataFrame, prefix: int, agreement: float) -> DataFrame:
+    """Edges that join the candidate ``groups`` of nodes with an open prefix in common.
+
+    Nodes of the prefix's largest group needn't be compared with each other. All
+    others are compared with every node, in blocks on both sides.
+    """
+    members = (sketches.mapInArrow(_prefix_members(prefix), "prefix long, node long, short binary")
+               .join(open_prefixes, "prefix", "left_semi").join(groups, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    members = stored(members, "prefix-members")
+    sizes = (members.groupBy("prefix", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("prefix")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"),
+                  (F.sum("n") - F.max("n")).alias("apart")).filter("apart > 0"))
+    blocks = lambda n: F.ceil(F.col(n) / SIDE).cast("int")
+    placed = members.join(sizes, "prefix").withColumns({"is": blocks("apart"), "js": blocks("all")})
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    apart = placed.filter("component <> largest").select("prefix", own("is").alias("i"), every("js").alias("j"), F.lit(True).alias("apart"), "node", "short")
+    others = placed.select("prefix", every("is").alias("i"), own("js").alias("j"), F.lit(False).alias("apart"), "node", "short")
+    key = ["prefix", "i", "j"]
+    return (apart.union(others).repartition(*key).sortWithinPartitions(*key)
+            .mapInArrow(_edges_to_apart(agreement), "a long, b long"))
+
+
 def exact_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Matrix of the pairs of sets whose Jaccard similarity reaches the threshold."""
     sizes = np.asarray([len(s) for s in sets])
@@ -228,19 +311,27 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     narrow = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     sketches = stored(narrow.mapInArrow(_sketches, "id long, node long, sketch binary, shingles binary"), "sketches")
-    nodes = sketches.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id"))
+    nodes = sketches.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id"),
+                                         F.max(F.length("shingles")).alias("bytes"))
 
-    paths = (sketches.filter("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
-             .mapInArrow(_tree_paths, "tree int, high long, low long, node long, short binary"))
+    distinct = sketches.filter("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
+    paths = distinct.mapInArrow(_tree_paths, "tree int, high long, low long, node long, short binary")
     ordered = paths.repartitionByRange("tree", "high", "low", "node").sortWithinPartitions("tree", "high", "low", "node")
-    near = _neighbour_edges(least_prefix(similarity, recall), least_agreement(similarity, recall))
-    candidates = connected_components(ordered.mapInArrow(near, "a long, b long"))
-
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = (candidates.join(sizes, "component").withColumn("blocks", blocks)
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).join(nodes, "node"))
-    sets = sketches.select("node", "shingles").join(placed, "node").dropDuplicates(["node"])
+    prefix, agreement = least_prefix(similarity, recall), least_agreement(similarity, recall)
+    near = stored(ordered.mapInArrow(_neighbour_edges(prefix, agreement), "a long, b long"), "neighbours")
+    candidates = connected_components(near.filter("b is not null"))
+    open_prefixes = near.filter("b is null").select(F.col("a").alias("prefix")).distinct()
+    across = stored(_edges_across(distinct, open_prefixes, candidates, prefix, agreement), "edges-across")
+    if not across.isEmpty():
+        candidates = connected_components(across.union(candidates.select("node", "component")))
+
+    # One row per text before the join, so that its copies don't meet in one task.
+    sets = sketches.select("node", "shingles").dropDuplicates(["node"])
+    members = candidates.join(nodes, "node")
+    sizes = members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    sets = sets.join(placed, "node")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     pairs = sets.select("component", "block", "node", "copies", "shingles", other).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),

@@ -41,6 +41,24 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch):
         assert found.links.tolist() == links.tolist()
 
 
+def test_texts_beyond_the_neighbours_are_found(spark, monkeypatch):
+    """Many made-up texts share most of a passage; with one neighbour each, trees alone leave groups apart."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    passage, texts = [word() for _ in range(200)], []
+    for _ in range(60):
+        own = [word() for _ in range(rng.choice([20, 30, 45]))]
+        texts += [" ".join(passage + own[:-1] + [word()]) for _ in range(rng.choice([1, 2, 5]))]
+    roots, links = _classes(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(nd, "NEIGHBOURS", 1)
+    monkeypatch.setattr(nd, "BLOCK_BYTES", 20_000)
+    for side in (nd.SIDE, 10):
+        monkeypatch.setattr(nd, "SIDE", side)
+        found = nd.near_duplicate_classes(docs).toPandas().sort_values("doc_id")
+        assert found.class_id.tolist() == roots.tolist() and found.links.tolist() == links.tolist()
+
+
 def test_prefix_reaches_the_recall():
     assert nd.least_prefix(0.8, 0.999) == 4
     assert nd.least_prefix(0.8, 0.9) > 4 > nd.least_prefix(0.5, 0.9)
