@@ -119,3 +119,25 @@ def test_a_half_written_model_is_fitted_again(spark, tmp_path):
     again = ml.fit_or_load_boosted(df, ["a", "b"], str(tmp_path), settings)
     assert len(again.stages[-1].trees) == 2
     assert ml.completion_key(spark, str(stored))
+
+
+def _probabilities(model, df):
+    return [r[0] for r in ml.boosted_scores(model, df, ["SK_ID_CURR"]).orderBy("SK_ID_CURR").select("probability_default").collect()]
+
+
+def test_first_rounds_equal_a_shorter_fit_and_reload(spark, tmp_path):
+    df, inputs = _planted(spark, 1500), ["a", "b", "noise"]
+    full, short = (ml.train_boosted(df, inputs, ml.BoostedSettings(max_iter=n, max_bins=32)) for n in (7, 4))
+    cut = PipelineModel([*full.stages[:2], ml.first_rounds(full.stages[-1], 4)])
+    cut.write().overwrite().save(str(tmp_path / "cut"))
+    again = PipelineModel.load(str(tmp_path / "cut"))
+    assert _probabilities(cut, df) == _probabilities(again, df) == _probabilities(short, df) != _probabilities(full, df)
+    assert again.stages[-1].getMaxIter() == 4 and again.stages[-1].numFeatures == short.stages[-1].numFeatures
+
+
+def test_early_stopping_fits_once(spark, monkeypatch):
+    fits, fit = [], ml.GBTClassifier.fit
+    monkeypatch.setattr(ml.GBTClassifier, "fit", lambda self, *a: fits.append(1) or fit(self, *a))
+    monkeypatch.setattr(ml, "rounds_to_keep", lambda losses, patience: 2)
+    model = ml.train_boosted(_planted(spark, 600), ["a", "b"], ml.BoostedSettings(max_iter=5, max_bins=16, early_stop_above=100))
+    assert len(fits) == 1 and len(model.stages[-1].trees) == 2
