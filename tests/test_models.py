@@ -141,3 +141,9 @@ def test_early_stopping_fits_once(spark, monkeypatch):
     monkeypatch.setattr(ml, "rounds_to_keep", lambda losses, patience: 2)
     model = ml.train_boosted(_planted(spark, 600), ["a", "b"], ml.BoostedSettings(max_iter=5, max_bins=16, early_stop_above=100))
     assert len(fits) == 1 and len(model.stages[-1].trees) == 2
+
+
+def test_partitions_follow_the_cores_not_the_rows():
+    assert [ml.boosting_partitions(n, 12) for n in (0, 3_000, 50_001, 600_000, 3_000_000)] == [1, 1, 2, 12, 12]
+    assert ml.boosting_partitions(3_000_000, 12, fits=4) == 3
+    assert ml.boosting_partitions(60_000_000, 12) == 60
