@@ -147,3 +147,10 @@ def test_partitions_follow_the_cores_not_the_rows():
     assert [ml.boosting_partitions(n, 12) for n in (0, 3_000, 50_001, 600_000, 3_000_000)] == [1, 1, 2, 12, 12]
     assert ml.boosting_partitions(3_000_000, 12, fits=4) == 3
     assert ml.boosting_partitions(60_000_000, 12) == 60
+
+
+def test_only_columns_without_gaps_need_a_median(spark, monkeypatch):
+    calls, sketch = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *a: calls.append(1) or sketch(*a))
+    _, names = ml.missing_aware_encoder(_planted(spark, 300), ["a", "b", "noise"])
+    assert len(calls) == 1 and len(names) == 5
