@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from riskspark.operators import logistic
 from riskspark.operators.evaluation import roc_auc_value
 from riskspark.operators.preprocessing import fit_design
 from riskspark.plans import modeling as ml
@@ -154,3 +155,15 @@ def test_only_columns_without_gaps_need_a_median(spark, monkeypatch):
     monkeypatch.setattr(F, "percentile_approx", lambda *a: calls.append(1) or sketch(*a))
     _, names = ml.missing_aware_encoder(_planted(spark, 300), ["a", "b", "noise"])
     assert len(calls) == 1 and len(names) == 5
+
+
+def test_logistic_needs_few_passes_over_correlated_inputs(spark, monkeypatch):
+    passes, sums = [], logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *a: passes.append(1) or sums(*a))
+    draw = random.Random(3)
+    base = [draw.gauss(0, 1) for _ in range(2000)]
+    rows = [([a, a + 1e-4 * draw.gauss(0, 1), 1e3 * draw.random()], float(draw.random() < 1 / (1 + np.exp(-a))), 1.0) for a in base]
+    beta = logistic.fit_logistic(spark.createDataFrame(rows, "x array<double>, y double, w double"), 3)
+    x, y = np.array([[1.0, *r[0]] for r in rows]), np.array([r[1] for r in rows])
+    slope = x.T @ (1 / (1 + np.exp(-x @ beta)) - y) + np.array([0, 1, 1, 1]) * beta
+    assert np.abs(slope).max() < 1e-5 and len(passes) < 15
