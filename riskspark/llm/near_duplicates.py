@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from riskspark.llm.arrow_text import text_array, text_slices
 from riskspark.llm.components import connected_components, local_roots
+from riskspark.llm.key_filter import with_likely_keys
 from riskspark.llm.storage import stored
 from riskspark.llm.word_hashes import mix, ngram_hashes, word_hashes
 
@@ -179,15 +180,15 @@ def _local_edges(a: np.ndarray, b: np.ndarray, node: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[roots[own]])], names=["a", "b"])
 
 
-def _prefix_members(prefix: int):
-    """The key of each node's prefix in every tree."""
+def _prefixed_paths(sketches: DataFrame, prefix: int) -> DataFrame:
+    """Each node's path in every tree, with the key of its prefix."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in _tree_paths(batches):
             keys = _prefix_keys(*(path.column(c).to_numpy() for c in ("tree", "high", "low")), prefix)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), path.column("node"), path.column("short")], names=["prefix", "node", "short"])
+            yield path.append_column("prefix", pa.array(keys))
 
-    return run
+    return sketches.mapInArrow(run, "tree int, high long, low long, node long, short binary, prefix long")
 
 
 def _edges_to_apart(agreement: float):
@@ -217,7 +218,8 @@ def _edges_across(sketches: DataFrame, open_prefixes: DataFrame, groups: DataFra
     Nodes of the prefix's largest group needn't be compared with each other. All
     others are compared with every node, in blocks on both sides.
     """
-    members = (sketches.mapInArrow(_prefix_members(prefix), "prefix long, node long, short binary")
+    paths = _prefixed_paths(sketches, prefix).select("prefix", "node", "short")
+    members = (with_likely_keys(paths, open_prefixes, "prefix")
                .join(open_prefixes, "prefix", "left_semi").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     members = stored(members, "prefix-members")
@@ -314,10 +316,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     nodes = sketches.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id"),
                                          F.max(F.length("shingles")).alias("bytes"))
 
-    distinct = sketches.filter("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
-    paths = distinct.mapInArrow(_tree_paths, "tree int, high long, low long, node long, short binary")
-    ordered = paths.repartitionByRange("tree", "high", "low", "node").sortWithinPartitions("tree", "high", "low", "node")
+    distinct = stored(sketches.filter("sketch is not null").select("node", "sketch").dropDuplicates(["node"]), "distinct")
     prefix, agreement = least_prefix(similarity, recall), least_agreement(similarity, recall)
+    # Most prefixes belong to one node, which has no neighbours there.
+    prefixes = _prefixed_paths(distinct, prefix).groupBy("prefix").agg(F.count(F.lit(1)).alias("n"))
+    paths = with_likely_keys(_prefixed_paths(distinct, prefix), prefixes.filter("n > 1"), "prefix").drop("prefix")
+    ordered = paths.repartitionByRange("tree", "high", "low", "node").sortWithinPartitions("tree", "high", "low", "node")
     near = stored(ordered.mapInArrow(_neighbour_edges(prefix, agreement), "a long, b long"), "neighbours")
     candidates = connected_components(near.filter("b is not null"))
     open_prefixes = near.filter("b is null").select(F.col("a").alias("prefix")).distinct()
@@ -326,7 +330,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         candidates = connected_components(across.union(candidates.select("node", "component")))
 
     # One row per text before the join, so that its copies don't meet in one task.
-    sets = sketches.select("node", "shingles").dropDuplicates(["node"])
+    sets = with_likely_keys(sketches.select("node", "shingles"), candidates, "node").dropDuplicates(["node"])
     members = candidates.join(nodes, "node")
     sizes = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
