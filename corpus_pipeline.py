@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.llm import jobs, line_dedup, near_duplicates, packing, toxicity
+from riskspark.llm.key_filter import with_row_numbers
 from riskspark.llm.storage import stored
 
 
@@ -35,7 +36,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     classes = near_duplicates.near_duplicate_classes(rows, id_col=row).select(row, "class_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row)
     kept = rows.select("doc_id", row).join(classes, row).groupBy("class_id").agg(first).select(row)
-    return rows.join(stored(kept, "kept"), row, "left_semi").select(*docs.columns)
+    return with_row_numbers(rows, stored(kept, "kept"), row).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

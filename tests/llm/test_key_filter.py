@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from riskspark.llm import near_duplicates as nd
-from riskspark.llm.key_filter import with_likely_keys
+from riskspark.llm.key_filter import with_likely_keys, with_row_numbers
 
 
 def _hashed(rows):
@@ -30,3 +30,9 @@ def test_paths_of_lone_texts_are_not_sorted(spark, monkeypatch):
     sketches = written["sketches"].filter("sketch is not null").select("node", "sketch")
     paths = nd._prefixed_paths(sketches, nd.least_prefix(0.8, 0.999))
     assert paths.join(lone, "prefix").groupBy("prefix").count().filter("count < 2").isEmpty()
+
+
+def test_rows_are_kept_by_their_numbers(spark):
+    rows = spark.range(0, 200_000, 1, 3).withColumn("row", F.monotonically_increasing_id())
+    kept = with_row_numbers(rows, rows.filter("id % 7 = 0").select("row"), "row")
+    assert sorted(r.id for r in kept.collect()) == list(range(0, 200_000, 7))
