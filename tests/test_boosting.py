@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from riskspark.operators.boosting import bin_thresholds
+from riskspark.operators.boosting import Boosting, bin_thresholds
 from riskspark.plans import modeling as ml
 
 INPUTS = ["a", "b", "c"]
@@ -53,3 +53,24 @@ def test_bins_keep_rare_values_and_follow_quantiles(spark):
     few, many, none = bin_thresholds(rows, [F.col(c) for c in rows.columns], 50)
     assert few.tolist() == [0.5, 3.0, 8.0] and len(none) == 0
     assert 45 <= len(many) <= 50 and np.diff(many[:-1]).max() < 250
+
+
+def test_later_rounds_send_less_than_the_first(rows, monkeypatch):
+    """Rows and weights of the root don't change, and no sum needs more than four bytes."""
+    monkeypatch.setattr(ml, "ROWS_PER_PARTITION", 1000)
+    table = ml.boosting_table(rows, INPUTS)
+    sent = []
+
+    class Watched:
+        """The table's rows; notes the bytes that each pass collects."""
+
+        def mapPartitions(self, run):
+            found = table.rows.mapPartitions(run).collect()
+            sent.append(sum(x.nbytes for sums, _ in found for x in sums))
+            return table.rows.context.parallelize(found)
+
+    fit = Boosting(Watched(), table.limits, 0.05, 1, 20)
+    fit.add_tree()
+    fit.add_tree()
+    table.rows.unpersist()
+    assert sent == [3 * sent[1], table.rows.getNumPartitions() * 4 * sum(len(x) + 1 for x in table.limits)]
