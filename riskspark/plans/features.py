bureau_roll_rates: shuffle one row per credit and year, not one per month

Symptom: the query shuffled every credit's months twice, 72 MB for a 7.6 MB table of 5.25 million rows.
Evidence: the months were grouped by credit and month, then shuffled again by credit to find the next month; each shuffle wrote 36 MB.
Fix: group by credit and year with a column for each month, and read the moves from neighbouring columns. The second shuffle, its sort and its window are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 250 -> 124 s, shuffle 0.81 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 1118 -> 266 s, shuffle 5.02 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 250 -> 118 s, shuffle 0.68 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -277,12 +277,19 @@ def roll_rates(history: DataFrame) -> DataFrame:
     nothing. Only months that follow each other count. The share is that of all
     moves from the same severity, NULL if there are none.
     """
-    # Grouped first, a credit has one row a month, however many rows a catch-all credit brings.
-    months = history.where(F.col("SK_ID_BUREAU").isNotNull()).groupBy("SK_ID_BUREAU", "MONTHS_BALANCE").agg(F.max(status_severity(history)).alias("from_severity"))
-    following = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE")
-    moves = (months.withColumn("to_severity", F.lead("from_severity").over(following))
-             .withColumn("next", F.lead("MONTHS_BALANCE").over(following))
-             .where(F.col("next") == F.col("MONTHS_BALANCE") + 1)
+    # Months are shuffled as one row per credit and year, a column for each month. A thirteenth
+    # column holds the first month of the next year, so the move into it counts here.
+    month = F.col("MONTHS_BALANCE").cast("bigint")
+    in_year = F.pmod(month, F.lit(12))
+    year = month - in_year
+    rows = history.where(F.col("SK_ID_BUREAU").isNotNull() & month.isNotNull()).select(
+        "SK_ID_BUREAU", month.alias("month"), status_severity(history).alias("severity"),
+        F.explode(F.when(in_year == 0, F.array(year, year - 12)).otherwise(F.array(year))).alias("year"))
+    years = rows.groupBy("SK_ID_BUREAU", "year").agg(*[
+        F.max(F.when(F.col("month") - F.col("year") == i, F.col("severity"))).alias(f"m{i}") for i in range(13)])
+    following = F.array(*[F.struct(F.col(f"m{i}").alias("from_severity"), F.col(f"m{i + 1}").alias("to_severity"))
+                          for i in range(12)])
+    moves = (years.select(F.inline(following)).dropna()
              .groupBy("from_severity", "to_severity").agg(F.count(F.lit(1)).alias("moves")))
     severities = F.array(*map(F.lit, range(6)))
     pairs = history.sparkSession.range(1).select(F.explode(severities).alias("from_severity")).select(

@@ -180,3 +180,21 @@ def test_roll_rates_equal_their_sql(spark, data_dir, folder):
     sql = (SQL_DIR / "bureau_roll_rates.sql").read_text()
     found = sorted(map(tuple, rates.collect()))
     assert len(found) == 36 and found == sorted(con.execute(sql).fetchall())
+
+
+def test_roll_rates_of_odd_histories(spark):
+    months = [
+        (1, -13, "0"), (1, -12, "1"), (1, -11, "2"), (1, -1, "X"), (1, 0, "3"), (1, 1, "C"),  # Over the ends of years.
+        (2, -5, "1"), (2, -5, "4"), (2, -5, "4"), (2, -4, None), (2, -2, "5"),  # Repeated months, no status, a gap.
+        (3, -24, "5"), (4, -23, "5"), (4, -12, "2"), (5, -13, "2"),  # Months of other credits don't follow.
+        (None, -3, "1"), (None, -2, "1"), (6, None, "1"), (6, None, "2"), (6, -1, " 1"), (6, 0, "1"),
+        (7, -2**31, "2"), (7, -2**31 + 1, "2"),
+    ]
+    history = spark.createDataFrame(months, "SK_ID_BUREAU bigint, MONTHS_BALANCE int, STATUS string")
+    found = {(r["from_severity"], r["to_severity"]): (r["moves"], r["share"]) for r in feat.roll_rates(history).collect()}
+    assert len(found) == 36
+    assert {k: v for k, v in found.items() if v[0]} == {
+        (0, 1): (2, 2 / 3), (0, 3): (1, 1 / 3), (1, 2): (1, 1.0), (2, 2): (1, 1.0), (3, 0): (1, 1.0), (4, 0): (1, 1.0)}
+    assert found[0, 0] == (0, 0.0) and found[5, 5] == (0, None)
+    none = feat.roll_rates(history.where("SK_ID_BUREAU = 0")).collect()
+    assert len(none) == 36 and all(r["moves"] == 0 and r["share"] is None for r in none)

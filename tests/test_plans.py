@@ -31,3 +31,8 @@ def test_split_ranks_use_partitioned_windows(spark, sf0001):
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows and all(w.strip() for w in windows)
     assert "EvalPython" not in plan
+
+
+def test_roll_rates_shuffle_months_once_and_by_year(spark, sf0001):
+    shuffles = re.findall(r"hashpartitioning\((SK_ID_BUREAU[^)]*)\)", _plan(jobs.bureau_roll_rates(spark, sf0001)))
+    assert len(shuffles) == 1 and "year" in shuffles[0]
