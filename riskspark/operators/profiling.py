repeated_row_counts: shuffle only rows that may repeat

Symptom: the query shuffled 288 MB for 91 MB of tables, as every row of every table went whole through the shuffle.
Evidence: rows were grouped by all their columns. Equal rows share their loan and month, and most loans have each month once, so most of those rows couldn't repeat.
Fix: count the rows of each key and month first, from two columns, and compare whole rows only where a month comes twice. They are picked by a bitmap of at most 8 MB at any table size. The key filter moved to the generic operators for this; the text jobs still find it under its old name.
Effect: at 1 GB of input CPU 469 -> 461 s, shuffle 3.42 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.95 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 135 MB; at 6 GB of input CPU 1943 -> 1483 s, shuffle 20.51 -> 3.47 GB, spill 2.57 -> 0.00 GB, read 5.47 -> 5.67 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 431 -> 491 s, shuffle 3.30 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.07 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 470 -> 143 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.expressions import clean_missing, is_floating, is_missing
+from .key_filter import with_likely_keys
 
 
 def _unpivot_row(agg_row: DataFrame, entries: list[tuple[str, list[Column]]],
@@ -254,13 +255,26 @@ class RowCountChangedError(ValueError):
     """A join changed the row count of its left side."""
 
 
-def repeated_rows(df: DataFrame, name: str) -> DataFrame:
-    """Rows, distinct rows (NULL = NULL, NaN = NaN) and repeated rows of a table."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return distinct.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                        F.count(F.lit(1)).cast("bigint").alias("distinct_rows")).select(
-        F.lit(name).alias("table_name"), "rows", "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
+def repeated_rows(df: DataFrame, name: str, key: str | None = None, number: str | None = None) -> DataFrame:
+    """Rows, distinct rows (NULL = NULL, NaN = NaN) and repeated rows of a table.
+
+    Rows can only be equal if they have the same ``key``, say a loan, and the same
+    whole ``number`` within it, say a month. Where no number comes twice, rows are
+    only counted; all others are shuffled whole and compared. Without these columns
+    every row is compared.
+    """
+    present = lambda column: F.col(column) if column in df.columns else F.lit(0)
+    numbers = F.coalesce(present(number).try_cast("bigint"), F.lit(0).cast("bigint"))
+    # A group is a key with 64 numbers that follow each other, one bit for each.
+    grouped = df.withColumn("__group", F.xxhash64(present(key), F.shiftright(numbers, 6)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), numbers.bitwiseAND(63).cast("int"))
+    count = F.count(F.lit(1))
+    unclear = grouped.groupBy("__group").agg((F.bit_count(F.bit_or(bit)) < count).alias("__again")).where("__again")
+    copies = (with_likely_keys(grouped, unclear, "__group").groupBy(*df.columns).agg(count.alias("__rows"))
+              .agg(F.coalesce(F.sum(F.col("__rows") - 1), F.lit(0)).alias("repeated_rows")))
+    return df.agg(count.alias("rows")).crossJoin(copies).select(
+        F.lit(name).alias("table_name"), "rows",
+        (F.col("rows") - F.col("repeated_rows")).alias("distinct_rows"), "repeated_rows")
 
 
 def label_distribution(df: DataFrame, label: str = "TARGET") -> DataFrame:

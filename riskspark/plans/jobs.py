@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import profiling as prof
 from ..session import work_root
 from ..sources.catalog import (
-    CATALOG_TABLES, LENDING_TABLES, REQUIRED_COLUMNS, Catalog, read_stage, write_json_report, write_stage, read_json_report
+    CATALOG_TABLES, LENDING_TABLES, REQUIRED_COLUMNS, ROW_KEYS, Catalog, read_stage, write_json_report, write_stage, read_json_report
 )
 from . import features as feat
 from . import quality
@@ -237,7 +237,7 @@ def duplicate_key_counts(spark: SparkSession, data_root: str) -> DataFrame:
 def repeated_row_counts(spark: SparkSession, data_root: str) -> DataFrame:
     """Exact repeated rows in every raw lending table and the scoring requests."""
     cat = _catalog(spark, data_root)
-    parts = [prof.repeated_rows(cat.scan(t), t) for t in LENDING_TABLES + ["score_requests"]]
+    parts = [prof.repeated_rows(cat.scan(t), t, *ROW_KEYS[t]) for t in LENDING_TABLES + ["score_requests"]]
     return reduce(DataFrame.unionByName, parts)
 
 

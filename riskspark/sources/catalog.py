@@ -46,6 +46,18 @@ REQUIRED_COLUMNS = {
     "credit_card_balance": ["SK_ID_PREV", "MONTHS_BALANCE"],
 }
 
+# What tells most rows of a table apart: a key and, in histories, a whole number within it.
+ROW_KEYS = {
+    "application": ("SK_ID_CURR", None),
+    "bureau": ("SK_ID_BUREAU", None),
+    "bureau_balance": ("SK_ID_BUREAU", "MONTHS_BALANCE"),
+    "previous_application": ("SK_ID_PREV", None),
+    "pos_cash_balance": ("SK_ID_PREV", "MONTHS_BALANCE"),
+    "installments_payments": ("SK_ID_PREV", "NUM_INSTALMENT_NUMBER"),
+    "credit_card_balance": ("SK_ID_PREV", "MONTHS_BALANCE"),
+    "score_requests": ("request_id", None),
+}
+
 
 class UnknownTableError(KeyError):
     """A logical name that is not in the catalog."""

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators import profiling as prof
+from riskspark.operators.key_filter import with_likely_keys
 from riskspark.plans import jobs, quality
 
 
@@ -66,6 +67,27 @@ def test_repeated_rows_treat_nan_and_null_as_equal(spark):
     assert (r["rows"], r["distinct_rows"], r["repeated_rows"]) == (3, 2, 1)
 
 
+def test_repeated_rows_compare_only_rows_that_may_repeat(spark, monkeypatch):
+    """Of 1,000 loans with 70 months each, one has a month twice with other values and one a copy of a row."""
+    compared = []
+    monkeypatch.setattr(prof, "with_likely_keys", lambda *a: compared.append(with_likely_keys(*a)) or compared[-1])
+    months = spark.range(70_000).selectExpr("id div 70 AS loan", "CAST(-(id % 70) AS INT) AS month", "id % 7 AS days")
+    more = spark.createDataFrame([(3, -1, 99), (8, -69, 6)], months.schema)
+    r = prof.repeated_rows(months.union(more), "t", "loan", "month").first()
+    assert tuple(r) == ("t", 70_002, 70_001, 1)
+    assert 2 <= compared[0].count() < 200
+
+
+@pytest.mark.parametrize("columns", [(), ("loan", "month"), ("loan", None), ("amount", "amount"), ("gone", "lost")])
+def test_repeated_rows_of_odd_tables(spark, columns):
+    rows = [(1, -1, 0.0, "a"), (1, -1, -0.0, "a"), (1, -65, 0.0, "a"), (1, -1, 0.0, "A"),
+            (None, -1, float("nan"), None), (None, -1, float("nan"), None), (2, None, None, ""), (2, None, None, ""),
+            (2, None, None, None), (2, 0, None, None), (3, 5, 1.5, "x"), (3, 5, 1.5, "x"), (3, 5, 1.5, "x"), (4, 5, 1.5, "x")]
+    df = spark.createDataFrame(rows, "loan long, month int, amount double, status string")
+    assert tuple(prof.repeated_rows(df, "t", *columns).first()) == ("t", 14, 9, 5)
+    assert tuple(prof.repeated_rows(df.limit(0), "t", *columns).first()) == ("t", 0, 0, 0)
+
+
 def test_approx_distinct_within_bounds(spark, sf001):
     df = spark.read.parquet(f"{sf001}/installments_payments.parquet")
     approx = {r["column"]: r["approx_distinct"] for r in prof.approx_distinct_counts(df).collect()}
